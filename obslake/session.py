@@ -8,17 +8,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+# Runtime settings the jobs depend on.
+#  - UTC: stored epochs are UTC instants and `timestamp` is UTC text, so no
+#    derived date or hour may depend on the host zone.
+#  - Duplicate JSON keys resolve to the last one instead of failing a task.
+#  - Adaptive execution re-plans joins at run time: small sides found by
+#    shuffle statistics are broadcast, skewed partitions are split.
+SESSION_PROFILE = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
 
-    Stored epochs are UTC instants and the ``timestamp`` column is UTC text, so
-    every date and hour the library derives must not depend on the host zone.
-    """
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply :data:`SESSION_PROFILE` to a session, including one handed in."""
+    for key, value in SESSION_PROFILE.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 
+ensure_utc = configure
+
+
 def shared_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, if the session names one."""
     value = spark.conf.get("spark.checkpoint.dir", None)
@@ -30,6 +46,18 @@ def shared_dir(spark: SparkSession) -> str | None:
         return None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder, set up for a local session when unset."""
+    base = shared_dir(spark)
+    if not base:
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="obslake-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job run under the shared checkpoint folder.
 
@@ -37,12 +65,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     lost executor can always reread them.  Without a shared folder the session
     is a local one (as in tests) and a checkpoint folder is set up for it.
     """
-    base = shared_dir(spark)
-    if not base:
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="obslake-")
-        spark.sparkContext.setCheckpointDir(base)
-    base = base.removeprefix("file:")
+    base = ensure_checkpoint_dir(spark).removeprefix("file:")
     path = os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
     return path
