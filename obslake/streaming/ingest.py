@@ -84,7 +84,7 @@ def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 def _ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty partitioned folder so readers and anti-joins have a table."""
     try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
+        spark.read.schema(schema).parquet(path)
         return
     except Exception:
         pass
@@ -113,10 +113,14 @@ def _start_filter(spark: SparkSession, paths: IngestPaths, topic_dir: str, topic
     return spark.read.parquet(paths.start_positions)
 
 
-def _not_stored(batch: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+def offset_ranges(records: DataFrame) -> list:
+    """(partition, lowest, highest offset) of a batch: one small row per topic partition."""
+    return records.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+
+
+def _not_stored(batch: DataFrame, stored: DataFrame, batch_id: int, ranges: list) -> DataFrame:
     """Rows of ``batch`` whose (partition, offset) no earlier batch stored."""
-    ranges = batch.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-    if not ranges:
+    if not ranges or batch_id == 0:
         return batch
     cond = None
     for r in ranges:
@@ -137,8 +141,9 @@ def make_batch_writer(spark: SparkSession, paths: IngestPaths, topic: str, start
                        .drop("end_offset"))
         parsed = parse_records(records).persist()
         try:
-            good = _not_stored(good_rows(parsed), read_table(spark, paths), batch_id)
-            bad = _not_stored(quarantine_rows(parsed), read_quarantine(spark, paths), batch_id)
+            ranges = offset_ranges(parsed)
+            good = _not_stored(good_rows(parsed), read_table(spark, paths), batch_id, ranges)
+            bad = _not_stored(quarantine_rows(parsed), read_quarantine(spark, paths), batch_id, ranges)
             good.write.mode("overwrite").parquet(batch_folder(paths.table, batch_id))
             bad.write.mode("overwrite").parquet(batch_folder(paths.quarantine, batch_id))
         finally:
