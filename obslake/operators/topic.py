@@ -55,9 +55,15 @@ def parse_records(records: DataFrame) -> DataFrame:
     return d.withColumn("reason", reason).drop("_utf8", "_norm")
 
 
-def good_rows(parsed: DataFrame, extra: list[str] = ("partition", "offset")) -> DataFrame:
-    """The 48 table columns of good records, plus envelope columns."""
-    return parsed.where("good").select(*[F.col(f"row.{c}").alias(c) for c in TABLE_COLUMNS], *extra)
+def good_rows(parsed: DataFrame, extra: list[str] = ("partition", "offset"),
+              columns: list[str] = TABLE_COLUMNS, broker_time: bool = False) -> DataFrame:
+    """The table columns of good records (all 48 unless ``columns`` says
+    otherwise), plus envelope columns; ``broker_time`` adds the record's
+    envelope time as ``event_time``."""
+    cols = [F.col(f"row.{c}").alias(c) for c in columns] + [F.col(c) for c in extra]
+    if broker_time:
+        cols.append(F.col("timestamp").alias("event_time"))
+    return parsed.where("good").select(*cols)
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
