@@ -262,3 +262,19 @@ INGEST_READ_AS_OF_BATCH_SQL = f"""
 WITH r AS ({_third_bound("<=")})
 SELECT *, CAST(0 AS BIGINT) AS batch_id FROM r
 """
+
+_IDENT = ["location_name", "location_region", "location_country", "location_localtime_epoch"]
+
+BACKFILL_TABLE_FROM_REPLIES_SQL = f"""
+WITH f AS ({FLATTEN_REPLIES_SQL}),
+s AS (SELECT response_id, strftime(timezone('UTC', requested_at), '%Y-%m-%d %H:%M:%S') AS stamp FROM api_responses),
+c AS (SELECT f.*, s.stamp AS "timestamp" FROM f JOIN s USING (response_id)
+      WHERE {" AND ".join(f"f.{c} IS NOT NULL" for c in _IDENT)}),
+m AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(_IDENT)} ORDER BY response_id) AS rn
+                     FROM c) WHERE rn = 1),
+n AS (SELECT * FROM m WHERE NOT EXISTS (
+        SELECT 1 FROM observations o WHERE {" AND ".join(f"o.{c} = m.{c}" for c in _IDENT)}))
+SELECT {_TABLE_COLUMN_LIST} FROM observations
+UNION ALL
+SELECT {_TABLE_COLUMN_LIST} FROM n
+"""
