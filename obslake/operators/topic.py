@@ -14,8 +14,11 @@ from pyspark.sql import types as T
 from obslake.functions.columns import complete_places
 from obslake.schema import DEFAULT_TOPIC, PLACE, READING_TIME, TABLE_COLUMNS, TABLE_SCHEMA
 
-# A '-' inside an object key: followed by the rest of the key, its closing quote and a colon.
-KEY_DASH = r'-(?=[^"\\]*"\s*:)'
+# A '-' inside an object key made of word characters and dashes: followed by the
+# rest of such a key, its closing quote and a colon.  Only such keys can name a
+# table column once '-' reads as '_', and the lookahead fails at once on the
+# dashes of dates and negative numbers.
+KEY_DASH = r'-(?=[\w-]*"\s*:)'
 CORRUPT = "_corrupt_record"
 PARSE_SCHEMA = T.StructType(TABLE_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType(), True)])
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -24,10 +27,13 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 def topic_records(topic_df: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Records of one topic, each (partition, offset) once.
 
-    A landed segment may appear twice, always with identical rows, so keeping
-    any one copy is exact; the dedup is a partial aggregation per key.
+    A landed segment may appear twice, and a repeated (topic, partition,
+    offset) is always a whole copy of the record, so dropping exact copies is
+    the same as keeping one row per key.  ``distinct`` does it with a hash
+    aggregation; ``dropDuplicates`` on a key would carry the binary value in
+    a sort-based aggregation instead.
     """
-    return topic_df.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
+    return topic_df.where(F.col("topic") == topic).distinct()
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -39,7 +45,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     norm = F.regexp_replace(text, KEY_DASH, "_")
     row = F.from_json(norm, PARSE_SCHEMA, _PARSE_OPTIONS)
-    d = records.select("*", F.is_valid_utf8(text).alias("_utf8"), norm.alias("_norm"), row.alias("row"))
+    # Parsed through a one-element explode: a filter on the parsed fields then
+    # cannot be pushed below the parse, which would copy from_json into it.
+    d = records.select("*", F.is_valid_utf8(text).alias("_utf8"), norm.alias("_norm"),
+                       F.explode(F.array(row)).alias("row"))
     good = (F.col("value").isNotNull() & F.col("_utf8")
             & F.col(f"row.location_name").isNotNull() & F.col(f"row.{READING_TIME}").isNotNull())
     d = d.withColumn("good", F.coalesce(good, F.lit(False)))

@@ -141,7 +141,7 @@ def make_batch_writer(spark: SparkSession, paths: IngestPaths, topic: str, start
                        .drop("end_offset"))
         parsed = parse_records(records).persist()
         try:
-            ranges = offset_ranges(parsed)
+            ranges = offset_ranges(parsed) if batch_id > 0 else []
             good = _not_stored(good_rows(parsed), read_table(spark, paths), batch_id, ranges)
             bad = _not_stored(quarantine_rows(parsed), read_quarantine(spark, paths), batch_id, ranges)
             good.write.mode("overwrite").parquet(batch_folder(paths.table, batch_id))
