@@ -27,13 +27,11 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 def topic_records(topic_df: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Records of one topic, each (partition, offset) once.
 
-    A landed segment may appear twice, and a repeated (topic, partition,
-    offset) is always a whole copy of the record, so dropping exact copies is
-    the same as keeping one row per key.  ``distinct`` does it with a hash
-    aggregation; ``dropDuplicates`` on a key would carry the binary value in
-    a sort-based aggregation instead.
+    A landed segment may appear twice, always with identical rows, so keeping
+    any one copy per key is exact.  Deduplicating on the two key columns
+    (rather than on whole rows) keeps the wide value out of the grouping key.
     """
-    return topic_df.where(F.col("topic") == topic).distinct()
+    return topic_df.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
 
 
 def parse_records(records: DataFrame) -> DataFrame:
