@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -153,7 +154,8 @@ def parse_verdict(spark: SparkSession, text: str) -> str | None:
     return "not_query" if any(_NOT_QUERY_NODES.fullmatch(n) for n in names) else None
 
 
-def check_sql(spark: SparkSession, requests: DataFrame, text_col: str = "sql_text") -> DataFrame:
+def check_sql(spark: SparkSession, requests: DataFrame, text_col: str = "sql_text",
+              parse_threads: int = 8) -> DataFrame:
     """Every request with ``allowed``, the first failing ``reason`` and the
     cleaned ``sql`` when allowed.
 
@@ -162,7 +164,9 @@ def check_sql(spark: SparkSession, requests: DataFrame, text_col: str = "sql_tex
     """
     lx = lexical_checks(requests, text_col)
     to_parse = lx.where(~F.col("_empty") & ~F.col("_multi")).select("cleaned").distinct()
-    verdicts = [(r["cleaned"], parse_verdict(spark, r["cleaned"])) for r in to_parse.toLocalIterator()]
+    texts = [r["cleaned"] for r in to_parse.toLocalIterator()]
+    with ThreadPoolExecutor(max_workers=parse_threads) as pool:
+        verdicts = list(zip(texts, pool.map(lambda t: parse_verdict(spark, t), texts)))
     vdf = spark.createDataFrame(verdicts, "cleaned string, verdict string")
     d = lx.join(vdf, on="cleaned", how="left")
     verdict = F.col("verdict")
