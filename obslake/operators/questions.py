@@ -139,7 +139,7 @@ _NOT_QUERY_NODES = re.compile(
 _NODE_NAME = re.compile(r"^[\s:+\-|]*'?(\w+)")
 
 
-def parse_verdict(spark: SparkSession, text: str) -> str | None:
+def parse_outcome(spark: SparkSession, text: str) -> str | None:
     """``parse_error``, ``not_query`` or None (a read-only query), by Spark's parser.
 
     ``EXPLAIN`` parses the statement without running it; unknown tables or
@@ -166,14 +166,14 @@ def check_sql(spark: SparkSession, requests: DataFrame, text_col: str = "sql_tex
     to_parse = lx.where(~F.col("_empty") & ~F.col("_multi")).select("cleaned").distinct()
     texts = [r["cleaned"] for r in to_parse.toLocalIterator()]
     with ThreadPoolExecutor(max_workers=parse_threads) as pool:
-        verdicts = list(zip(texts, pool.map(lambda t: parse_verdict(spark, t), texts)))
-    vdf = spark.createDataFrame(verdicts, "cleaned string, verdict string")
+        outcomes = list(zip(texts, pool.map(lambda t: parse_outcome(spark, t), texts)))
+    vdf = spark.createDataFrame(outcomes, "cleaned string, outcome string")
     d = lx.join(vdf, on="cleaned", how="left")
-    verdict = F.col("verdict")
+    outcome = F.col("outcome")
     reason = (F.when(F.col("_empty"), "empty")
               .when(F.col("_multi"), "multiple_statements")
-              .when(verdict == "parse_error", "parse_error")
-              .when((verdict == "not_query") | ~F.col("_lead"), "not_query")
+              .when(outcome == "parse_error", "parse_error")
+              .when((outcome == "not_query") | ~F.col("_lead"), "not_query")
               .when(F.col("_file"), "file_access")
               .when(F.col("_host"), "host_call"))
     out = d.withColumn("reason", reason)

@@ -31,10 +31,10 @@ _PLACE_OK = "location_name IS NOT NULL AND location_region IS NOT NULL AND locat
 def run_query_text(spark: SparkSession, tables_dir: str, text: str) -> DataFrame:
     """Check ``text`` with the query-only check, then run it on the table."""
     req = spark.createDataFrame([(0, text)], "request_id bigint, sql_text string")
-    verdict = QN.check_sql(spark, req).collect()[0]
-    if not verdict["allowed"]:
-        raise ValueError(f"refused: {verdict['reason']}")
-    return QN.run_checked(spark, verdict["sql"], observations(spark, tables_dir))
+    outcome = QN.check_sql(spark, req).collect()[0]
+    if not outcome["allowed"]:
+        raise ValueError(f"refused: {outcome['reason']}")
+    return QN.run_checked(spark, outcome["sql"], observations(spark, tables_dir))
 
 
 SQL_AGGREGATES_SPARK = """
