@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from obslake.operators import readings_sql as Q
 from obslake.plans import observations as J
@@ -102,4 +101,3 @@ def test_sequences_cross_bucket_boundaries(spark):
            for r in previous_row(df, ["location_name", "location_region", "location_country"],
                                  "current_last_updated_epoch", ["t"]).collect()}
     assert got == {86399: None, 86400: 86399, 3 * 86400 + 5: 86400, 10 * 86400: 3 * 86400 + 5}
-    assert F is not None
