@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from obslake.operators import replies as RP
 from obslake.session import new_run_dir
-from obslake.sources.tables import observations, read_table
 from obslake.sources import provider as PV
-from obslake.sources.tables import table_path
+from obslake.sources.tables import observations, read_table, table_path
 from obslake.sources.topic import header, publish
 
 

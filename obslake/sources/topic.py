@@ -8,8 +8,9 @@ dense offset continuing that partition's end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obslake.operators.topic import assign_offsets
 from obslake.schema import ENVELOPE_SCHEMA
@@ -71,16 +72,16 @@ def publish(spark: SparkSession, records: DataFrame, topic_dir: str, topic: str,
     return read_topic_with_headers(spark, topic_dir)
 
 
-def read_topic_with_headers(spark: SparkSession, topic_dir: str) -> DataFrame:
-    from pyspark.sql import types as T
+HEADERS = T.StructField("headers", T.ArrayType(T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])))
+
 
-    schema = T.StructType(ENVELOPE_SCHEMA.fields + [T.StructField(
-        "headers", T.ArrayType(T.StructType([T.StructField("key", T.StringType()),
-                                             T.StructField("value", T.BinaryType())])))])
-    return spark.read.schema(schema).parquet(topic_dir)
+def read_topic_with_headers(spark: SparkSession, topic_dir: str) -> DataFrame:
+    """The landed records with their Kafka-style headers."""
+    return spark.read.schema(T.StructType(ENVELOPE_SCHEMA.fields + [HEADERS])).parquet(topic_dir)
 
 
-def header(name: str):
+def header(name: str) -> Column:
     """The text of one header of a record, NULL when absent."""
     found = F.filter(F.col("headers"), lambda h: h["key"] == name)
     return F.when(F.size(found) > 0, found[0]["value"].cast("string"))

@@ -56,11 +56,10 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
     if old is None:
         merged = updates
     elif pick is None:
-        merged = old.join(updates.select(*keys), on=keys, how="left_anti").unionByName(updates)
+        merged = old.join(updates.select(*keys), on=keys, how="left_anti").unionByName(updates).checkpoint()
     else:
         both = old.unionByName(updates)
-        merged = both.groupBy(*keys).agg(pick.alias("_m")).select(*keys, "_m.*")
-    merged = merged.checkpoint()
+        merged = both.groupBy(*keys).agg(pick.alias("_m")).select(*keys, "_m.*").checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part).parquet(path))
 
@@ -130,7 +129,8 @@ def run_dedup_readings(spark: SparkSession, topic_dir: str, root: str) -> DataFr
 CURRENT_BUCKETS = 16
 
 
-def _newest(rows: DataFrame) -> Column:
+def _newest() -> Column:
+    """The newest record of a group by (reading time, poll time, partition, offset)."""
     return F.max(F.struct(
         F.col(READING_TIME).alias(READING_TIME), F.col("polled_epoch").alias("polled_epoch"),
         F.col("partition").alias("partition"), F.col("offset").alias("offset"),
@@ -148,8 +148,8 @@ def start_current_conditions(spark: SparkSession, topic_dir: str, root: str, ava
     table = os.path.join(root, "current")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.groupBy(*PLACE).agg(_newest(batch).alias("_m")).select(*PLACE, "_m.*")
-        upsert_partitions(spark, table, newest, PLACE, "bucket", pick=_newest(newest))
+        newest = batch.groupBy(*PLACE).agg(_newest().alias("_m")).select(*PLACE, "_m.*")
+        upsert_partitions(spark, table, newest, PLACE, "bucket", pick=_newest())
 
     w = (s.writeStream.foreachBatch(merge)
          .option("checkpointLocation", os.path.join(root, "checkpoint")))

@@ -6,7 +6,6 @@ import json
 import os
 import tempfile
 
-
 from obslake.schema import ENVELOPE_SCHEMA
 from obslake.streaming import ingest as ING
 from obslake.streaming import stateful as ST
