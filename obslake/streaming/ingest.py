@@ -6,8 +6,9 @@ both written by ``foreachBatch`` into folders partitioned by ``batch_id``:
 * A replayed batch (after a failure between write and commit) overwrites its
   own ``batch_id`` partition, so the table is exactly-once per record.
 * Records already stored by an earlier batch (a segment landed twice) are
-  dropped by an anti-join limited to the batch's offset range per topic
-  partition, so the check reads only the few files that can overlap.
+  dropped before parsing by an anti-join with a key index laid out by topic
+  partition and offset bucket; only the index folders the batch's offset
+  ranges touch are listed and read, however large the table grows.
 * Every committed batch stays readable by its number (read as of a batch).
 
 Starting at ``latest`` records each partition's end offset at first start in
@@ -31,6 +32,10 @@ from obslake.session import configure
 META = [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
 BATCH = T.StructField("batch_id", T.LongType())
 TABLE_WITH_META = T.StructType(TABLE_SCHEMA.fields + META + [BATCH])
+# Index of stored record keys, laid out as keys/partition=P/bucket=B/batch_id=N.
+KEY_BUCKET = 1 << 20
+KEYS_SCHEMA = T.StructType([T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType()),
+                            T.StructField("bucket", T.LongType()), BATCH])
 QUARANTINE_SCHEMA = T.StructType(META + [T.StructField("reason", T.StringType()),
                                          T.StructField("raw", T.BinaryType()), BATCH])
 
@@ -58,6 +63,10 @@ class IngestPaths:
     def checkpoint(self) -> str:
         return os.path.join(self.root, "checkpoint")
 
+    @property
+    def keys(self) -> str:
+        return os.path.join(self.root, "keys")
+
     @property
     def start_positions(self) -> str:
         return os.path.join(self.checkpoint, "start_positions")
@@ -118,16 +127,41 @@ def offset_ranges(records: DataFrame) -> list:
     return records.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
 
 
-def _not_stored(batch: DataFrame, stored: DataFrame, batch_id: int, ranges: list) -> DataFrame:
-    """Rows of ``batch`` whose (partition, offset) no earlier batch stored."""
-    if not ranges or batch_id == 0:
-        return batch
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
+def stored_keys(spark: SparkSession, paths: IngestPaths, ranges: list, batch_id: int) -> DataFrame | None:
+    """Keys that earlier batches stored within the batch's offset ranges.
+
+    Only the index folders of the (partition, offset bucket) pairs the ranges
+    touch are listed and read, however large the table has grown.
+    """
+    folders = []
+    for r in ranges:
+        for b in range(r["lo"] // KEY_BUCKET, r["hi"] // KEY_BUCKET + 1):
+            folder = os.path.join(paths.keys, f"partition={r['partition']}", f"bucket={b}")
+            if _exists(spark, folder):
+                folders.append(folder)
+    if not folders:
+        return None
     cond = None
     for r in ranges:
         c = (F.col("partition") == r["partition"]) & F.col("offset").between(r["lo"], r["hi"])
         cond = c if cond is None else cond | c
-    seen = stored.where((F.col("batch_id") < batch_id) & cond).select("partition", "offset")
-    return batch.join(seen, on=["partition", "offset"], how="left_anti")
+    keys = spark.read.schema(KEYS_SCHEMA).option("basePath", paths.keys).parquet(*folders)
+    return keys.where((F.col("batch_id") < batch_id) & cond).select("partition", "offset")
+
+
+def _write_keys(parsed: DataFrame, paths: IngestPaths, batch_id: int) -> None:
+    """Index every record of the batch, good or quarantined, by (partition, bucket)."""
+    keys = parsed.select("partition", "offset", F.floor(F.col("offset") / KEY_BUCKET).alias("bucket"),
+                         F.lit(batch_id).cast("long").alias("batch_id"))
+    # Appending is enough: a replayed batch only adds copies of its own keys,
+    # and a batch never consults keys of its own number.
+    (keys.repartition("partition", "bucket").write.mode("append")
+     .partitionBy("partition", "bucket", "batch_id").parquet(paths.keys))
 
 
 def make_batch_writer(spark: SparkSession, paths: IngestPaths, topic: str, start: DataFrame | None):
@@ -139,13 +173,15 @@ def make_batch_writer(spark: SparkSession, paths: IngestPaths, topic: str, start
             records = (records.join(F.broadcast(start), on="partition", how="left")
                        .where(F.col("end_offset").isNull() | (F.col("offset") > F.col("end_offset")))
                        .drop("end_offset"))
+        if batch_id > 0:
+            seen = stored_keys(spark, paths, offset_ranges(batch_df.where(F.col("topic") == topic)), batch_id)
+            if seen is not None:
+                records = records.join(seen, on=["partition", "offset"], how="left_anti")
         parsed = parse_records(records).persist()
         try:
-            ranges = offset_ranges(parsed) if batch_id > 0 else []
-            good = _not_stored(good_rows(parsed), read_table(spark, paths), batch_id, ranges)
-            bad = _not_stored(quarantine_rows(parsed), read_quarantine(spark, paths), batch_id, ranges)
-            good.write.mode("overwrite").parquet(batch_folder(paths.table, batch_id))
-            bad.write.mode("overwrite").parquet(batch_folder(paths.quarantine, batch_id))
+            good_rows(parsed).write.mode("overwrite").parquet(batch_folder(paths.table, batch_id))
+            quarantine_rows(parsed).write.mode("overwrite").parquet(batch_folder(paths.quarantine, batch_id))
+            _write_keys(parsed, paths, batch_id)
         finally:
             parsed.unpersist()
 
