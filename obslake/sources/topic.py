@@ -8,6 +8,8 @@ dense offset continuing that partition's end.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,13 +46,31 @@ def kafka_writer_options(bootstrap: str, topic: str) -> dict[str, str]:
             "kafka.retries": "10", "kafka.linger.ms": "100", "kafka.batch.size": "16384"}
 
 
-def end_offsets(spark: SparkSession, topic_dir: str, topic: str) -> DataFrame:
-    """Next free offset of each partition of ``topic`` in the folder."""
+# Next free offset of each topic partition, kept in a hidden folder of the
+# topic (readers skip names starting with "_") so writers never rescan segments.
+END_OFFSETS = "_end_offsets"
+_ENDS_SCHEMA = "partition int, next_offset bigint"
+
+
+def _ends_path(topic_dir: str, topic: str) -> str:
+    return os.path.join(topic_dir, END_OFFSETS, f"topic={topic}")
+
+
+def end_offsets(spark: SparkSession, topic_dir: str, topic: str) -> list:
+    """(partition, next_offset) rows of ``topic``: one per topic partition.
+
+    Read from the kept end offsets; a folder written without them is scanned
+    once instead.
+    """
+    try:
+        return spark.read.schema(_ENDS_SCHEMA).parquet(_ends_path(topic_dir, topic)).collect()
+    except Exception:
+        pass
     try:
         landed = read_topic(spark, topic_dir).where(F.col("topic") == topic)
-        return landed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+        return landed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).collect()
     except Exception:
-        return spark.createDataFrame([], "partition int, next_offset bigint")
+        return []
 
 
 def publish(spark: SparkSession, records: DataFrame, topic_dir: str, topic: str,
@@ -58,17 +78,27 @@ def publish(spark: SparkSession, records: DataFrame, topic_dir: str, topic: str,
             headers: list[str] = ("response_id",)) -> DataFrame:
     """Append records (``key``, ``value``, ``timestamp`` and ``order``) to the
     topic folder with partition and offset; ``headers`` columns travel as
-    Kafka-style headers.  Returns what was written.
+    Kafka-style headers.  Returns the topic as landed.
 
     One writer at a time is assumed, as for offsets a broker would assign.
+    The batch is cached while it is written so its new end offsets come from
+    the cache, not from rescanning the topic.
     """
-    start = end_offsets(spark, topic_dir, topic)
+    ends = {r["partition"]: r["next_offset"] for r in end_offsets(spark, topic_dir, topic)}
+    start = spark.createDataFrame(list(ends.items()), _ENDS_SCHEMA)
     placed = assign_offsets(records, partitions, order, start)
     hdr = F.array(*[F.struct(F.lit(h).alias("key"), F.col(h).cast("string").cast("binary").alias("value"))
                     for h in headers])
     out = placed.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset",
-                        "timestamp", F.lit(0).alias("timestampType"), hdr.alias("headers"))
-    out.write.mode("append").parquet(topic_dir)
+                        "timestamp", F.lit(0).alias("timestampType"), hdr.alias("headers")).persist()
+    try:
+        out.write.mode("append").parquet(topic_dir)
+        for r in out.groupBy("partition").agg((F.max("offset") + 1).alias("n")).collect():
+            ends[r["partition"]] = max(ends.get(r["partition"], 0), r["n"])
+    finally:
+        out.unpersist()
+    spark.createDataFrame(list(ends.items()), _ENDS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        _ends_path(topic_dir, topic))
     return read_topic_with_headers(spark, topic_dir)
 
 
