@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.operators import replies as RP
-from obslake.session import new_run_dir
+from obslake.session import ensure_checkpoint_dir, new_run_dir
 from obslake.sources import provider as PV
 from obslake.sources.tables import observations, read_table, table_path
 from obslake.sources.topic import header, publish
@@ -103,7 +103,11 @@ def start_polling(spark: SparkSession, tables_dir: str, transport: str, out_dir:
     topic_dir, quarantine_dir = os.path.join(out_dir, "topic"), os.path.join(out_dir, "quarantine")
 
     def feed(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("response_id", F.xxhash64("place_id", "requested_at"))
+        # A fetch cannot be replayed (a retry gets a newer reading), so the
+        # batch is checkpointed once and every later step reads that copy.
+        ensure_checkpoint_dir(spark)
+        fetched = batch.checkpoint()
+        keyed = fetched.withColumn("response_id", F.xxhash64("place_id", "requested_at"))
         good, bad = RP.reply_records(keyed, topic)
         bad.write.mode("append").parquet(quarantine_dir)
         publish(spark, good, topic_dir, topic)

@@ -89,6 +89,8 @@ def fetch_observations(requests: DataFrame, transport: Transport, requests_per_s
     """One reply row per request row, fetched in parallel by ``tasks`` tasks.
 
     ``requests_per_second`` is the total rate; each task keeps to its share.
+    The result is lazy and a fetch is not repeatable, so write or
+    ``checkpoint()`` it before using it in more than one action.
     """
     tasks = tasks or max(1, requests.rdd.getNumPartitions())
     spread = requests.repartition(tasks, "place_id")
