@@ -82,11 +82,14 @@ def fetch_observations(spark: SparkSession, tables_dir: str, transport: PV.Trans
 
 def start_polling(spark: SparkSession, tables_dir: str, transport: str, out_dir: str,
                   transport_arg: str | None = None, interval_s: float = 10.0, slices: int = 4,
-                  rounds: int | None = None, topic: str = "weather"):
+                  rounds: int | None = None, topic: str = "weather",
+                  requests_per_second: float | None = None):
     """Poll every enabled place round after round and feed the topic folder.
 
     ``transport`` names a ``module:callable`` importable in executors (with
-    ``transport_arg``, the callable is a factory taking it).  Each micro-batch
+    ``transport_arg``, the callable is a factory taking it).  A round starts
+    every ``interval_s``; ``requests_per_second`` caps the total request rate,
+    each of the ``slices`` keeping to its share.  Each micro-batch
     of replies is checked, flattened, stamped and published; failures go to
     quarantine.  Returns the ``StreamingQuery``.
     """
@@ -99,6 +102,8 @@ def start_polling(spark: SparkSession, tables_dir: str, transport: str, out_dir:
         opts["transport_arg"] = transport_arg
     if rounds is not None:
         opts["rounds"] = str(rounds)
+    if requests_per_second:
+        opts["requests_per_second"] = str(requests_per_second)
     replies = spark.readStream.format("weather_poll").options(**opts).load()
     topic_dir, quarantine_dir = os.path.join(out_dir, "topic"), os.path.join(out_dir, "quarantine")
 

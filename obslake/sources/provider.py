@@ -135,6 +135,8 @@ def poll_source_class():
             self.slices = int(options.get("slices", "4"))
             self.origin = float(options.get("origin", "0"))
             self.rounds = int(options["rounds"]) if "rounds" in options else None
+            rps = float(options["requests_per_second"]) if "requests_per_second" in options else None
+            self.per_slice_rate = rps / self.slices if rps else None
 
         def initialOffset(self) -> dict:
             return {"round": 0}
@@ -163,7 +165,8 @@ def poll_source_class():
             transport = resolve(self.transport)
             if self.transport_arg is not None:
                 transport = transport(self.transport_arg)
-            out = next(_fetch_batches(transport, None, max(1, len(reqs)))(iter([reqs])))
+            batches = _fetch_batches(transport, self.per_slice_rate, 32)(iter([reqs]))
+            out = pd.concat(list(batches), ignore_index=True)
             return iter([_plain_row(r) for r in out.itertuples(index=False, name=None)])
 
     class PollSource(DataSource):
