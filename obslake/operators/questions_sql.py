@@ -15,7 +15,7 @@ def _fold(c: str) -> str:
 
 FREQUENT_QUESTIONS_SQL = f"""
 WITH f AS (SELECT *, {_fold("question")} AS folded FROM questions)
-SELECT folded, count(*) AS asks, count(DISTINCT asked_by) AS askers, min(asked_at) AS first_asked_at
+SELECT folded, count(*) AS asks, count(DISTINCT asked_by) AS askers, timezone('UTC', min(asked_at)) AS first_asked_at
 FROM f WHERE folded IS NOT NULL GROUP BY folded
 """
 

@@ -184,7 +184,7 @@ SELECT partition, "offset", reason, value AS raw FROM p WHERE NOT good
 DELIVERY_REPORT_SQL = """
 SELECT topic, partition, count(DISTINCT "offset") AS records, min("offset") AS min_offset,
        max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS gaps,
-       min("timestamp") AS first_time, max("timestamp") AS last_time
+       timezone('UTC', min("timestamp")) AS first_time, timezone('UTC', max("timestamp")) AS last_time
 FROM topic_messages GROUP BY topic, partition
 """
 
