@@ -53,24 +53,16 @@ def build_prompts(questions: DataFrame, table: str = DEFAULT_TABLE,
 
 Translator = Callable[[list[str]], list[str]]
 TRANSLATION_SCHEMA = T.StructType([
-    T.StructField("question_id", T.LongType()), T.StructField("sql", T.StringType()),
+    T.StructField("prompt", T.StringType()), T.StructField("sql", T.StringType()),
     T.StructField("error", T.StringType())])
 
 
-def translate_prompts(prompts: DataFrame, translator: Translator, batch_size: int = 16) -> DataFrame:
-    """Translate each prompt with ``translator`` (a batch call: prompts in,
-    replies out, at temperature 0), trimming replies and recording errors.
-
-    Runs in executors through ``mapInPandas``, so model calls spread over the
-    cluster; a failing batch is retried one prompt at a time so one bad
-    question cannot fail its neighbours.
-    """
+def _translate_batches(translator: Translator, batch_size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            ids, texts = pdf["question_id"].tolist(), pdf["prompt"].tolist()
+            texts = pdf["prompt"].tolist()
             for start in range(0, len(texts), batch_size):
                 chunk = texts[start:start + batch_size]
-                rows = []
                 try:
                     replies = list(translator(chunk))
                     if len(replies) != len(chunk):
@@ -83,14 +75,33 @@ def translate_prompts(prompts: DataFrame, translator: Translator, batch_size: in
                             results.append((list(translator([one]))[0], None))
                         except Exception as e:
                             results.append((None, f"{type(e).__name__}: {e}"))
-                for qid, (reply, err) in zip(ids[start:start + batch_size], results):
+                rows = []
+                for prompt, (reply, err) in zip(chunk, results):
                     text = reply.strip() if isinstance(reply, str) else None
                     if reply is not None and not isinstance(reply, str):
                         err = err or f"reply is {type(reply).__name__}, not text"
-                    rows.append((qid, text, err))
-                yield pd.DataFrame(rows, columns=["question_id", "sql", "error"])
+                    rows.append((prompt, text, err))
+                yield pd.DataFrame(rows, columns=["prompt", "sql", "error"])
+    return run
 
-    return prompts.mapInPandas(run, TRANSLATION_SCHEMA)
+
+def translate_prompts(prompts: DataFrame, translator: Translator, batch_size: int = 16,
+                      tasks: int | None = None) -> DataFrame:
+    """Translate each prompt with ``translator`` (a batch call: prompts in,
+    replies out, at temperature 0), trimming replies and recording errors.
+
+    At temperature 0 equal prompts get equal replies, so each distinct prompt
+    is sent once and its reply joined back to every question that asked it;
+    a question repeated by many users costs one model call.  Calls run in
+    executors through ``mapInPandas`` (``tasks`` of them when given); a
+    failing batch is retried one prompt at a time so one bad question cannot
+    fail its neighbours.
+    """
+    distinct = prompts.select("prompt").distinct()
+    if tasks:
+        distinct = distinct.repartition(tasks)
+    replies = distinct.mapInPandas(_translate_batches(translator, batch_size), TRANSLATION_SCHEMA)
+    return prompts.join(replies, on="prompt", how="left").select("question_id", "sql", "error")
 
 
 # ---------------------------------------------------------------- SQL checks
