@@ -171,6 +171,11 @@ def backfill_rows(table: DataFrame, replies: DataFrame, resp: DataFrame) -> Data
         cand = cand.where(F.col(c).isNotNull())
     first = cand.groupBy(*ident).agg(F.min("response_id").alias("response_id"))
     cand = cand.join(first, on=ident + ["response_id"], how="left_semi")
-    have = table.select(*ident).where(" AND ".join(f"{c} IS NOT NULL" for c in ident)).distinct()
-    new = cand.join(have, on=ident, how="left_anti")
+    have = table.select(*ident).where(" AND ".join(f"{c} IS NOT NULL" for c in ident))
+    # Only table polls inside the replies' poll-time range can match; the
+    # range (one small row) is pushed to the table scan so other files are skipped.
+    span = cand.agg(F.min(POLL_TIME).alias("lo"), F.max(POLL_TIME).alias("hi")).collect()[0]
+    if span["lo"] is not None:
+        have = have.where(F.col(POLL_TIME).between(span["lo"], span["hi"]))
+    new = cand.join(have.distinct(), on=ident, how="left_anti")
     return new.select(*TABLE_COLUMNS)
