@@ -180,11 +180,12 @@ def hottest_place_per_country(obs: DataFrame) -> DataFrame:
         (-F.col("b.neg")).alias("max_temp_c"))
 
 
-def distinct_places_approx(obs: DataFrame, lg_k: int = 12) -> DataFrame:
+def distinct_places_approx(obs: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct places per UTC day from HyperLogLog sketches.
 
     Sketches keep exact coupon lists while they are small, so small counts
-    come out exact; ``lg_k = 12`` bounds the relative error near 1.6 %.
+    come out exact; ``lg_k = 14`` puts the relative standard error near
+    0.8 %, so a 5 % bound is about six standard errors.
     """
     rows = reading_rows(obs).withColumn("day", utc_day(EPOCH))
     key = F.to_json(F.array(*[F.col(c) for c in PLACE]))

@@ -91,7 +91,7 @@ def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 
 def _ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty partitioned folder so readers and anti-joins have a table."""
+    """Create an empty partitioned folder so readers find a table before the first batch."""
     try:
         spark.read.schema(schema).parquet(path)
         return
