@@ -101,3 +101,23 @@ def test_sequences_cross_bucket_boundaries(spark):
            for r in previous_row(df, ["location_name", "location_region", "location_country"],
                                  "current_last_updated_epoch", ["t"]).collect()}
     assert got == {86399: None, 86400: 86399, 3 * 86400 + 5: 86400, 10 * 86400: 3 * 86400 + 5}
+
+
+def test_distinct_places_sketch_accuracy(spark):
+    from pyspark.sql import functions as F
+
+    from obslake.operators.readings import distinct_places_approx
+    # Day d has sizes[d] made-up places, each read twice; place names are unique per day.
+    sizes = [1, 7, 99, 100, 2500, 20000]
+    rows = None
+    for day, n in enumerate(sizes):
+        part = (spark.range(2 * n).select(
+            (F.col("id") % n).cast("string").alias("location_name"), F.lit("R").alias("location_region"),
+            F.lit("C").alias("location_country"),
+            (F.lit(day * 86400) + F.col("id")).alias("current_last_updated_epoch")))
+        rows = part if rows is None else rows.unionByName(part)
+    got = {r["day"].toordinal(): r["places_est"] for r in distinct_places_approx(rows).collect()}
+    base = min(got)
+    for day, n in enumerate(sizes):
+        est = got[base + day]
+        assert est == n if n < 100 else abs(est - n) <= 0.05 * n, (n, est)
