@@ -205,6 +205,9 @@ def start_ingest(spark: SparkSession, topic_dir: str, root: str, topic: str = DE
         create_table(spark, table_name, paths.table)
     start = _start_filter(spark, paths, topic_dir, topic, starting)
     stream = read_topic_stream(spark, topic_dir, max_files_per_trigger).where(F.col("topic") == topic)
+    # Live delivery counts per micro-batch, reported in each query progress.
+    stream = stream.observe("delivered", F.count(F.lit(1)).alias("records"),
+                            F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"))
     writer = (stream.writeStream.foreachBatch(make_batch_writer(spark, paths, topic, start))
               .option("checkpointLocation", paths.checkpoint))
     if available_now:
@@ -214,12 +217,16 @@ def start_ingest(spark: SparkSession, topic_dir: str, root: str, topic: str = DE
     return writer.start()
 
 
-def run_ingest(spark: SparkSession, topic_dir: str, root: str, **kwargs) -> IngestPaths:
-    """Run the ingest until the topic is drained, then stop."""
+def run_ingest(spark: SparkSession, topic_dir: str, root: str, progress: list | None = None,
+               **kwargs) -> IngestPaths:
+    """Run the ingest until the topic is drained, then stop; the query's
+    progress reports are appended to ``progress`` when given."""
     q = start_ingest(spark, topic_dir, root, available_now=True, **kwargs)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
+    if progress is not None:
+        progress.extend(q.recentProgress)
     if kwargs.get("table_name"):
         spark.catalog.refreshTable(kwargs["table_name"])
     return IngestPaths(root)

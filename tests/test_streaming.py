@@ -45,7 +45,10 @@ def test_ingest_quarantine_and_restart(spark):
         ("weather", 1, 5, record("B", BASE, current_humidity=57.0)),
         ("weather-staging", 0, 9, record("S", BASE)),
     ])
-    ING.run_ingest(spark, topic, root)
+    progress = []
+    ING.run_ingest(spark, topic, root, progress=progress)
+    delivered = [p["observedMetrics"]["delivered"] for p in progress if p.get("observedMetrics")]
+    assert delivered and delivered[0]["records"] == 9 and delivered[0]["max_offset"] == 5
     # A second segment repeats two records and adds one new record and one array.
     write_segment(spark, topic, [
         ("weather", 0, 2, record("A", BASE + 900, **{"current_air_quality_us-epa-index": 3})),
