@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from obslake.functions.columns import (
     MAX_ZONE_OFFSET_S, complete_places, epoch_ts, floor_to, local_ts, strip_ws, utc_day,
 )
-from obslake.operators.sequences import fill_forward, previous_row, trailing_range
+from obslake.operators.sequences import previous_row, sessionize, trailing_range
 from obslake.schema import PLACE, POLL_TIME, POLLUTANTS, READING_TIME, TABLE_COLUMNS
 
 EPOCH = READING_TIME
@@ -433,12 +433,8 @@ def polling_sessions(obs: DataFrame, idle_s: int = 1800) -> DataFrame:
     """Runs of a place's poll times with no pause over ``idle_s`` seconds."""
     polls = (complete_places(obs).where(F.col(POLL_TIME).isNotNull())
              .groupBy(*PLACE, POLL_TIME).agg(F.count(F.lit(1)).alias("n")))
-    p = previous_row(polls, PLACE, POLL_TIME, [])
-    starts = F.col(f"prev_{POLL_TIME}").isNull() | (F.col(POLL_TIME) - F.col(f"prev_{POLL_TIME}") > idle_s)
-    p = (p.withColumn("mark", F.when(starts, F.struct(F.col(POLL_TIME).alias("s"))))
-         .withColumn("bk", F.floor(F.col(POLL_TIME) / 86400)))
-    f = fill_forward(p, PLACE, [POLL_TIME], "mark", "bk", "sess")
-    return f.groupBy(*PLACE, F.col("sess.s").alias("session_start")).agg(
+    s = sessionize(polls, PLACE, POLL_TIME, idle_s)
+    return s.groupBy(*PLACE, "session_start").agg(
         F.max(POLL_TIME).alias("session_end"), F.sum("n").alias("polls"))
 
 

@@ -75,3 +75,35 @@ def trailing_range(df: DataFrame, keys: list[str], order: str, span: int,
     w = Window.partitionBy(*keys, b).orderBy(order).rangeBetween(-(span - 1), 0)
     out = both.select("*", *[agg.over(w).alias(name) for name, agg in aggs.items()])
     return out.where(F.col(own)).drop(b, own)
+
+
+def sessionize(df: DataFrame, keys: list[str], order: str, gap: int, out: str = "session_start",
+               bucket_seconds: int = DAY) -> DataFrame:
+    """Add ``out``: the first ``order`` value of the row's session, where a
+    session is a maximal run of rows of one key with no step above ``gap``.
+
+    ``(keys, order)`` must be unique.  One window pass over (key, bucket)
+    marks sessions that start inside a bucket; a small per-(key, bucket)
+    table then decides whether each bucket's first row starts a session and
+    which session is in effect when a bucket begins.
+    """
+    b, prev, mark, local = "_ss_bucket", "_ss_prev", "_ss_mark", "_ss_local"
+    d = df.withColumn(b, _bucket(order, bucket_seconds))
+    w = Window.partitionBy(*keys, b).orderBy(order)
+    d = d.withColumn(prev, F.lag(order).over(w))
+    d = d.withColumn(mark, F.when(F.col(prev).isNotNull() & (F.col(order) - F.col(prev) > gap), F.col(order)))
+    d = d.withColumn(local, F.last(mark, ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    tails = d.groupBy(*keys, b).agg(F.min(order).alias("first"), F.max(order).alias("last"),
+                                    F.max(mark).alias("last_mark"))
+    wb = Window.partitionBy(*keys).orderBy(b)
+    tails = tails.withColumn("prev_last", F.lag("last").over(wb))
+    starts = F.col("prev_last").isNull() | (F.col("first") - F.col("prev_last") > gap)
+    tails = tails.withColumn("first_starts", starts)
+    tails = tails.withColumn("latest", F.coalesce("last_mark", F.when(F.col("first_starts"), F.col("first"))))
+    tails = tails.withColumn("carried", F.last("latest", ignorenulls=True).over(
+        wb.rowsBetween(Window.unboundedPreceding, -1)))
+    begin = F.when(F.col("first_starts"), F.col("first")).otherwise(F.col("carried"))
+    tails = tails.select(*keys, b, begin.alias("_ss_begin"))
+    j = d.join(tails, on=keys + [b], how="left")
+    return j.withColumn(out, F.coalesce(F.col(local), F.col("_ss_begin"))).drop(b, prev, mark, local, "_ss_begin")

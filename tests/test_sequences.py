@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from obslake.operators.sequences import fill_forward, previous_row, trailing_range
+from obslake.operators.sequences import fill_forward, previous_row, sessionize, trailing_range
 
 KEYS = ["k"]
 
@@ -65,3 +65,19 @@ def test_trailing_range(spark, rows, span):
         inside = [v for kk, ee, v in rows if kk == k and e - span < ee <= e]
         want[(k, e)] = (sum(inside), len(inside))
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=rows_strategy, width=st.sampled_from([7, 50, 1000]), gap=st.sampled_from([0, 5, 40]))
+def test_sessionize(spark, rows, width, gap):
+    got = {(r["k"], r["e"]): r["session_start"]
+           for r in sessionize(_df(spark, rows), KEYS, "e", gap, bucket_seconds=width).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        start = prev = None
+        for e in sorted(e for kk, e, _ in rows if kk == k):
+            if prev is None or e - prev > gap:
+                start = e
+            want[(k, e)] = start
+            prev = e
+    assert got == want
