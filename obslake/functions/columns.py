@@ -48,3 +48,46 @@ def strip_ws(c: str | Column) -> Column:
 
 def floor_to(epoch: str | Column, seconds: int) -> Column:
     return col(epoch) - F.pmod(col(epoch), F.lit(seconds))
+
+
+def count_distinct_rows(df: DataFrame, cols: list[str], by: list[str] = ()) -> DataFrame:
+    """Exact number of distinct rows over ``cols`` (NULL equal to NULL) per
+    group of ``by``, shuffling row hashes rather than rows.
+
+    Rows whose 96-bit hash occurs once are distinct for certain; only rows
+    whose hash repeats -- copies and the rare collision -- are compared in
+    full, after a semi-join that adaptive execution broadcasts when the set
+    of repeated hashes is small.
+    """
+    by = list(by)
+    hashed = df.select(*by, *[F.col(c) for c in cols if c not in by],
+                       F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
+    per = hashed.groupBy(*by, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+    unique = per.where(F.col("_n") == 1).groupBy(*by).agg(F.count(F.lit(1)).alias("_u"))
+    repeated = per.where(F.col("_n") > 1).select(*by, "_h1", "_h2")
+    cand = hashed.join(repeated, on=by + ["_h1", "_h2"], how="left_semi")
+    full = list(dict.fromkeys(by + list(cols)))
+    exact = cand.select(*full).distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("_e"))
+    if not by:
+        u = unique.select(F.coalesce(F.sum("_u"), F.lit(0)).alias("_u"))
+        e = exact.select(F.coalesce(F.sum("_e"), F.lit(0)).alias("_e"))
+        return u.unionByName(e.withColumnRenamed("_e", "_u")).agg(
+            F.sum("_u").cast("long").alias("distinct_rows"))
+    both = unique.join(exact, on=by, how="full")
+    return both.select(*by, (F.coalesce("_u", F.lit(0)) + F.coalesce("_e", F.lit(0))).alias("distinct_rows"))
+
+
+def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The distinct rows of ``df`` over ``cols`` (NULL equal to NULL), like
+    ``distinct()`` but shuffling row hashes rather than rows.
+
+    Rows whose hash occurs once pass straight through an anti-join with the
+    (usually small) set of repeated hashes; only rows with a repeated hash
+    are deduplicated in full.
+    """
+    hashed = df.select(*[F.col(c) for c in cols], F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
+    repeated = (hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("_h1", "_h2"))
+    single = hashed.join(repeated, on=["_h1", "_h2"], how="left_anti").select(*cols)
+    multi = hashed.join(repeated, on=["_h1", "_h2"], how="left_semi").select(*cols).distinct()
+    return single.unionByName(multi)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obslake.functions.columns import (
-    MAX_ZONE_OFFSET_S, complete_places, epoch_ts, floor_to, local_ts, strip_ws, utc_day,
+    MAX_ZONE_OFFSET_S, complete_places, count_distinct_rows, distinct_rows, epoch_ts, floor_to, local_ts, strip_ws, utc_day,
 )
 from obslake.operators.sequences import previous_row, sessionize, trailing_range
 from obslake.schema import PLACE, POLL_TIME, POLLUTANTS, READING_TIME, TABLE_COLUMNS
@@ -449,10 +449,9 @@ def provider_staleness(obs: DataFrame, stale_s: int = 3600) -> DataFrame:
 
 def duplicate_poll_rate(obs: DataFrame) -> DataFrame:
     """Per place: stored rows, distinct readings, distinct full rows and copies."""
-    full = complete_places(obs).groupBy(*TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    g = full.groupBy(*PLACE).agg(
-        F.sum("n").alias("rows"), F.count_distinct(EPOCH).alias("readings"),
-        F.count(F.lit(1)).alias("distinct_rows"))
+    rows = complete_places(obs)
+    g = rows.groupBy(*PLACE).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(EPOCH).alias("readings"))
+    g = g.join(count_distinct_rows(rows, TABLE_COLUMNS, PLACE), on=PLACE, how="left")
     return g.select(*PLACE, "rows", "readings", "distinct_rows",
                     (F.col("rows") - F.col("distinct_rows")).alias("copies"),
                     F.when(F.col("readings") > 0, F.col("rows") / F.col("readings"))
@@ -501,16 +500,15 @@ def data_quality_summary(obs: DataFrame) -> DataFrame:
         ("no_epa_index", named & F.col("current_air_quality_us_epa_index").isNull()),
         ("stale_rows", (F.col(POLL_TIME) - F.col(EPOCH)) > 3600),
     ]
-    full = obs.groupBy(*TABLE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count(F.when(cond, 1)).alias(name) for name, cond in metrics])
-    sums = full.agg(*[F.sum(name).alias(name) for name, _ in metrics],
-                    F.count(F.lit(1)).alias("distinct_rows"))
-    names = [name for name, _ in metrics] + ["copy_rows"]
-    sums = sums.withColumn("copy_rows", F.col("rows") - F.col("distinct_rows"))
+    sums = obs.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in metrics])
+    names = [name for name, _ in metrics]
     stack = "stack({}, {}) as (metric, rows)".format(
         len(names), ", ".join(f"'{n}', CAST(coalesce({n}, 0) AS BIGINT)" for n in names))
-    return sums.selectExpr(stack)
+    counted = sums.selectExpr(stack)
+    copies = obs.agg(F.count(F.lit(1)).alias("n")).join(
+        count_distinct_rows(obs, TABLE_COLUMNS), how="inner").select(
+        F.lit("copy_rows").alias("metric"), (F.col("n") - F.col("distinct_rows")).cast("long").alias("rows"))
+    return counted.unionByName(copies)
 
 
 def sql_predicate_mix(obs: DataFrame) -> DataFrame:
@@ -548,4 +546,4 @@ def preview_rows(obs: DataFrame, n: int = 20) -> DataFrame:
 
 def compacted(obs: DataFrame) -> DataFrame:
     """The table without exact copies and without rows lacking a place name."""
-    return obs.where(F.col("location_name").isNotNull()).select(*TABLE_COLUMNS).distinct()
+    return distinct_rows(obs.where(F.col("location_name").isNotNull()), TABLE_COLUMNS)

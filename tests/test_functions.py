@@ -71,3 +71,16 @@ def test_fold_text():
     assert fold_text("  Ａ　b\tC  ") == "ａ b c"
     assert fold_text("Café") == fold_text("café")
     assert fold_text("   ") is None and fold_text(None) is None
+
+
+def test_hash_first_distinct_handles_collisions(spark):
+    from obslake.functions.columns import count_distinct_rows, distinct_rows
+    # (NULL, 1) and (1, NULL) hash alike because NULL values are skipped.
+    rows = [(None, 1, "g"), (1, None, "g"), (1, None, "g"), (None, None, "g"), (None, None, "g"),
+            (2, 2, "g"), (2, 2, "h"), (3, 3, "h")]
+    df = spark.createDataFrame(rows, "a int, b int, g string")
+    got = sorted(distinct_rows(df, ["a", "b", "g"]).collect(), key=str)
+    assert sorted(df.distinct().collect(), key=str) == got
+    assert count_distinct_rows(df, ["a", "b", "g"]).collect()[0]["distinct_rows"] == 6
+    per = {r["g"]: r["distinct_rows"] for r in count_distinct_rows(df, ["a", "b", "g"], ["g"]).collect()}
+    assert per == {"g": 4, "h": 2}
