@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obslake.functions.columns import (
-    MAX_ZONE_OFFSET_S, complete_places, count_distinct_rows, distinct_rows, epoch_ts, floor_to, local_ts, strip_ws, utc_day,
+    MAX_ZONE_OFFSET_S, complete_places, count_distinct_rows, epoch_ts, floor_to, local_ts, strip_ws, utc_day,
 )
 from obslake.operators.sequences import previous_row, sessionize, trailing_range
 from obslake.schema import PLACE, POLL_TIME, POLLUTANTS, READING_TIME, TABLE_COLUMNS
@@ -546,4 +546,4 @@ def preview_rows(obs: DataFrame, n: int = 20) -> DataFrame:
 
 def compacted(obs: DataFrame) -> DataFrame:
     """The table without exact copies and without rows lacking a place name."""
-    return distinct_rows(obs.where(F.col("location_name").isNotNull()), TABLE_COLUMNS)
+    return obs.where(F.col("location_name").isNotNull()).select(*TABLE_COLUMNS).distinct()
