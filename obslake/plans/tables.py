@@ -47,7 +47,13 @@ def backfill_from_replies(spark: SparkSession, name: str, responses: DataFrame)
     """Append reply readings whose poll the table lacks; rerunning adds nothing."""
     configure(spark)
     table = spark.table(name)
-    new = RP.backfill_rows(table, RP.flatten_replies(responses), responses)
-    new.select(*TABLE_COLUMNS).write.insertInto(name)
+    # The flattened replies are used twice (their poll-time range, then the
+    # rows to add), so they are cached for the duration of the job.
+    flat = RP.flatten_replies(responses).persist()
+    try:
+        new = RP.backfill_rows(table, flat, responses)
+        new.select(*TABLE_COLUMNS).write.insertInto(name)
+    finally:
+        flat.unpersist()
     spark.catalog.refreshTable(name)
     return spark.table(name)
