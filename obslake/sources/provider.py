@@ -24,7 +24,6 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Transport = Callable[[pd.DataFrame], pd.DataFrame]
