@@ -91,13 +91,12 @@ def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 
 def _ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty partitioned folder so readers find a table before the first batch."""
-    try:
-        spark.read.schema(schema).parquet(path)
-        return
-    except Exception:
-        pass
-    spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
+    """Create the table folder if missing, so readers (which always pass the
+    schema) find an empty table before the first batch."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        fs.mkdirs(p)
 
 
 
