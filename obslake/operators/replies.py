@@ -145,12 +145,19 @@ def asof_table_reading(replies: DataFrame, table: DataFrame) -> DataFrame:
     latest table reading is carried forward, bucket by bucket, so a hot place
     is spread over many tasks.
     """
-    t = (complete_places(table).where(F.col(READING_TIME).isNotNull())
-         .groupBy(*PLACE, READING_TIME).agg(F.max("current_temp_c").alias("tt")))
+    asked = complete_places(replies).where(F.col(READING_TIME).isNotNull())
+    # Only places that replies name, and readings no later than the newest
+    # reply, can be found; the epoch bound reaches the table scan.
+    newest = asked.agg(F.max(READING_TIME).alias("m")).collect()[0]["m"]
+    t = complete_places(table).where(F.col(READING_TIME).isNotNull())
+    if newest is not None:
+        t = t.where(F.col(READING_TIME) <= newest)
+    t = t.join(asked.select(*PLACE).distinct(), on=PLACE, how="left_semi")
+    t = t.groupBy(*PLACE, READING_TIME).agg(F.max("current_temp_c").alias("tt"))
     t = t.select(*PLACE, F.col(READING_TIME).alias("e"), F.lit(0).alias("kind"),
                  F.lit(None).cast("long").alias("response_id"), F.lit(None).cast("double").alias("rt"),
                  F.struct(F.col(READING_TIME).alias("e"), F.col("tt").alias("t")).alias("mark"))
-    r = complete_places(replies).where(F.col(READING_TIME).isNotNull()).select(
+    r = asked.select(
         *PLACE, F.col(READING_TIME).alias("e"), F.lit(1).alias("kind"), "response_id",
         F.col("current_temp_c").alias("rt"),
         F.lit(None).cast("struct<e:bigint,t:double>").alias("mark"))

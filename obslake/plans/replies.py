@@ -55,7 +55,10 @@ def places_without_good_reply(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def asof_table_reading_for_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    replies = RP.flatten_replies(_responses(spark, tables_dir))
+    """Latest stored reading at or before each reply's reading time."""
+    ensure_checkpoint_dir(spark)
+    # Flattened once: the as-of join reads the replies three times.
+    replies = RP.flatten_replies(_responses(spark, tables_dir)).checkpoint()
     return RP.asof_table_reading(replies, observations(spark, tables_dir))
 
 
