@@ -82,10 +82,14 @@ def publish(spark: SparkSession, records: DataFrame, topic_dir: str, topic: str,
 
     One writer at a time is assumed, as for offsets a broker would assign.
     The batch is cached while it is written so its new end offsets come from
-    the cache, not from rescanning the topic.
+    the cache, not from rescanning the topic; a batch that cannot be
+    recomputed identically (a live fetch) should be checkpointed first.
     """
     ends = {r["partition"]: r["next_offset"] for r in end_offsets(spark, topic_dir, topic)}
     start = spark.createDataFrame(list(ends.items()), _ENDS_SCHEMA)
+    # Offsets are counted per chunk before rows are numbered, so the records
+    # are cached once rather than computed for each pass.
+    records = records.persist()
     placed = assign_offsets(records, partitions, order, start)
     hdr = F.array(*[F.struct(F.lit(h).alias("key"), F.col(h).cast("string").cast("binary").alias("value"))
                     for h in headers])
@@ -97,6 +101,7 @@ def publish(spark: SparkSession, records: DataFrame, topic_dir: str, topic: str,
             ends[r["partition"]] = max(ends.get(r["partition"], 0), r["n"])
     finally:
         out.unpersist()
+        records.unpersist()
     spark.createDataFrame(list(ends.items()), _ENDS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         _ends_path(topic_dir, topic))
     return read_topic_with_headers(spark, topic_dir)
