@@ -60,6 +60,14 @@ CHECK_CASES = [
     ("SELECT * FROM parquet.`/etc/data`", False, "file_access"),
     ("SELECT reflect('java.lang.System', 'exit', '0')", False, "host_call"),
     ("select JAVA_METHOD('java.lang.Runtime', 'getRuntime')", False, "host_call"),
+    ("SELECT 1 -- ; DROP TABLE weather", True, None),
+    ("/* leading; comment */ SELECT 2", True, None),
+    ("SELECT ';' AS s; SELECT 2", False, "multiple_statements"),
+    ("SELECT 'abc", False, "parse_error"),
+    ("SHOW TABLES", False, "not_query"),
+    ("SELECT `reflect`('java.lang.System', 'getenv')", False, "host_call"),
+    ("SELECT * FROM json.`/tmp/x.json`", False, "file_access"),
+    ("SELECT 'parquet.`/x`' AS text_only", True, None),
 ]
 
 
