@@ -25,13 +25,44 @@ SESSION_PROFILE = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`SESSION_PROFILE` to a session, including one handed in."""
+    """Apply :data:`SESSION_PROFILE` to a session, including one handed in,
+    and make this package importable in the session's Python workers."""
     for key, value in SESSION_PROFILE.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
     return spark
 
 
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Send a Python package to every executor with ``addPyFile``, once per
+    Spark application.
+
+    UDFs, ``mapInPandas`` functions and data sources are pickled by module
+    reference, so workers must be able to import the package wherever they
+    run.  The zip is built on the driver; Spark distributes it.
+    """
+    import tempfile
+    import zipfile
+
+    key = (spark.sparkContext.applicationId, os.path.abspath(package_dir))
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(os.path.abspath(package_dir))
+    target = os.path.join(tempfile.mkdtemp(prefix=f"{name}-pkg-"), f"{name}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
+
+
 ensure_utc = configure
 
 
