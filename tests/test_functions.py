@@ -84,3 +84,19 @@ def test_hash_first_distinct_handles_collisions(spark):
     assert count_distinct_rows(df, ["a", "b", "g"]).collect()[0]["distinct_rows"] == 6
     per = {r["g"]: r["distinct_rows"] for r in count_distinct_rows(df, ["a", "b", "g"], ["g"]).collect()}
     assert per == {"g": 4, "h": 2}
+
+
+def test_package_is_shipped_once_and_imports_in_workers(spark, tmp_path):
+    from obslake import session
+
+    pkg = tmp_path / "shipme"
+    (pkg / "sub").mkdir(parents=True)
+    (pkg / "__init__.py").write_text("")
+    (pkg / "sub" / "__init__.py").write_text("")
+    (pkg / "sub" / "mod.py").write_text("VALUE = 7\n")
+    before = set(session._SHIPPED)
+    session.ship_package(spark, str(pkg))
+    session.ship_package(spark, str(pkg))
+    assert len(set(session._SHIPPED) - before) == 1
+    rdd = spark.sparkContext.parallelize([0], 1)
+    assert rdd.map(lambda _: __import__("shipme.sub.mod", fromlist=["VALUE"]).VALUE).collect() == [7]
