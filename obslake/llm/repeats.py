@@ -204,20 +204,20 @@ def remove_repeats(documents: DataFrame, length: int, split: Split, anchors: Anc
     rest.  A null text is empty; rows without an id count as later than all others;
     rows with the same id never remove each other's text.
     """
-    parts = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("pack"), "doc_id", "text")
+    texts = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2 * buckets)).cast("int").alias("pack"), "doc_id", "text")
 
     def load(table: pa.Table) -> Pack:
         return Pack(table, length, split, anchors)
 
     def own(pack: int, *arrays: np.ndarray) -> tuple:
-        return (pack, -1 - pack, *(x.tobytes() for x in arrays), *[b""] * (3 - len(arrays)))
+        return (pack % buckets, -1 - pack, *(x.tobytes() for x in arrays), *[b""] * (3 - len(arrays)))
 
     def ask_anchors(table: pa.Table) -> pa.Table:
         p = load(table)
         name, _, _, ids, _ = p.scan()
-        q = Question(name, ids, parts)
+        q = Question(name, ids, buckets)
         several = np.bincount(q.of, q.later, minlength=len(q.pick)) > 0
         pack = table["pack"][0].as_py()
         upper = (name[q.pick] >> np.uint64(32)).astype(np.uint32)
@@ -228,9 +228,9 @@ def remove_repeats(documents: DataFrame, length: int, split: Split, anchors: Anc
             return message([])
         p, pack = load(table), table["pack"][0].as_py()
         name, _, _, ids, whole = p.scan(stretches=True)
-        shared = Question(name, ids, parts).answers(answers, "a")
+        shared = Question(name, ids, buckets).answers(answers, "a")
         name, ids, whole = name[shared], ids[shared], whole[shared]
-        q = Question(name, ids, parts, whole)
+        q = Question(name, ids, buckets, whole)
         return message([own(pack, np.packbits(shared)), *q.rows(pack, name[q.pick], ids[q.pick], whole[q.pick])])
 
     def ask_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -240,11 +240,11 @@ def remove_repeats(documents: DataFrame, length: int, split: Split, anchors: Anc
         name, s, e, ids, whole = p.scan(stretches=True)
         shared = np.unpackbits(kept_for(answers)[0], count=len(name)).astype(bool)
         name, s, e, ids, whole = (x[shared] for x in (name, s, e, ids, whole))
-        q = Question(name, ids, parts, whole)
+        q = Question(name, ids, buckets, whole)
         gone = q.answers(answers, "a") | q.later
         open_ = q.answers(answers, "b") & ~gone
         names, _, ids = p.windows(s[open_], e[open_])
-        w = Question(names, ids, parts)
+        w = Question(names, ids, buckets)
         state = own(pack, np.stack([s[gone], e[gone]]).astype(np.int32), np.stack([s[open_], e[open_]]).astype(np.int32))
         return message([state, *w.rows(pack, names[w.pick], ids[w.pick], np.zeros(0, np.uint64))])
 
@@ -252,7 +252,7 @@ def remove_repeats(documents: DataFrame, length: int, split: Split, anchors: Anc
         p = load(table)
         gone, open_ = (x.view(np.int32).astype(np.int64).reshape(2, -1) for x in kept_for(answers)[:2])
         names, start, ids = p.windows(*open_)
-        w = Question(names, ids, parts)
+        w = Question(names, ids, buckets)
         start = start[w.answers(answers, "a") | w.later]
         removed = spread(np.r_[gone[0], start], np.r_[gone[1], start] + length, len(p.items))
         total = np.r_[0, np.cumsum(removed)]
