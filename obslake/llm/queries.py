@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from obslake.llm.decontamination import find_leaks
+from obslake.llm.line_dedup import remove_repeated_lines
+from obslake.llm.packing import pack_documents
+from obslake.llm.quality import repetition_verdict
+from obslake.llm.sharding import assign_shards
 from obslake.llm.substring_dedup import remove_repeated_passages
 from obslake.llm.suffix_dedup import remove_repeated_bytes
 from obslake.sources.tables import read_table
@@ -21,3 +28,33 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed runs and a digest of the bytes that stay."""
     found = remove_repeated_bytes(read_table(spark, tables_dir, "documents"), threshold=50)
     return found.select("doc_id", F.col("n_items").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token pieces of power-of-two length up to 2048, with checksums."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, longest=2048, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repetition_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether it is kept."""
+    documents = read_table(spark, tables_dir, "documents")
+    return documents.select("doc_id", repetition_verdict(F.col("text")).alias("v")).select("doc_id", "v.*")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without lines that repeat an earlier line up to one edited word."""
+    found = remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item of which it has a passage."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of each document, none over 64 MiB of text."""
+    found = assign_shards(read_table(spark, tables_dir, "documents").select("doc_id", "text"), max_bytes=64 << 20)
+    return found.select("doc_id", "shard", "shard_bytes")
