@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
-WORD_BREAK = r"[\x20\x09-\x0D]+"
+from obslake.session import ensure_checkpoint_dir
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(line, WORD_BREAK, " ")), " ")
+    plain = F.when(line.rlike(r"[\x09-\x0D]"), F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _half_keys(words: str) -> Column:
@@ -33,8 +34,14 @@ def _one_word_apart(a: str, b: str) -> Column:
         WHEN 1 THEN {rest(a, 1)} = {rest(b, 0)} WHEN -1 THEN {rest(a, 0)} = {rest(b, 1)} ELSE false END""")
 
 
-def _document(at: str) -> Column:
-    return F.substring(at, 1, 33)
+def _position(place: str) -> Column:
+    """Sorts lines by their document's id, those without an id last, and their place in it."""
+    return F.expr(f"""concat(if(doc_id IS NULL, '1', '0'), lpad(hex(coalesce(bigint(doc_id), 0L) ^ shiftleft(1L, 63)), 16, '0'),
+        lpad(hex(_row), 16, '0'), lpad(hex({place}), 8, '0'))""")
+
+
+def _row(at: str) -> Column:
+    return F.conv(F.substring(at, 18, 16), 16, -10).cast("long")
 
 
 def _place(at: str) -> Column:
@@ -42,32 +49,34 @@ def _place(at: str) -> Column:
 
 
 def _near_copies(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Ids of distinct lines that are one word apart from an earlier line."""
+    """Distinct lines that are one word apart from an earlier line."""
     halves = lines.where("halves IS NOT NULL").select("line", "at", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    some = halves.join(shared, "half", "left_semi").groupBy("line").agg(F.min("at").alias("at"))
-    wanted = some.groupBy(_document("at").alias("_doc")).agg(F.collect_list(F.struct("line", "at")).alias("wanted"))
-    found = texts.join(wanted, "_doc").select(F.split("text", "\n").alias("all"), F.inline("wanted"))
-    found = found.select("line", "at", _words(F.get("all", _place("at"))).alias("words")).dropDuplicates(["line"])  # repeated rows
-
-    each = found.select("line", "at", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-    here, before = F.xxhash64("word", "i"), F.xxhash64("word", F.col("i") - 1)
-    line = W.partitionBy("line")
+    some = halves.join(shared, "half", "left_semi").select("line", "at").distinct()
+    wanted = some.groupBy(_row("at").alias("_row")).agg(F.collect_list(F.struct("line", _place("at").alias("place"))).alias("wanted"))
+    found = texts.join(wanted, "_row").select("doc_id", "_row", F.split("text", "\n").alias("all"), F.inline("wanted"))
+    found = found.select("line", F.xxhash64("line").alias("id"), _position("place").alias("at"), _words(F.get("all", F.col("place"))).alias("words"))
+    found = found.dropDuplicates(["id"])  # rows equal in id and text
+
+    each = found.select("id", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
+    each = each.select("id", "n", "i", F.xxhash64("word", "i").alias("own"), F.xxhash64("word", F.col("i") - 1).alias("before"))
+    line = W.partitionBy("id")
     upto = line.orderBy("i").rowsBetween(W.unboundedPreceding, 0)
-    each = each.select("line", "at", "n", "i", here.alias("own"), F.bit_xor(here).over(upto).alias("left"), F.bit_xor(before).over(upto).alias("moved"), F.bit_xor(before).over(line).alias("all"))
-    without = "left ^ own ^ moved ^ `all`"
-    keys = each.select("line", "at", F.expr(f"""inline(array(
+    each = each.select("id", "n", "i", "own", F.bit_xor("own").over(upto).alias("left"), F.bit_xor("before").over(upto).alias("moved"), F.bit_xor("before").over(line).alias("all"))
+    without = "`left` ^ own ^ moved ^ `all`"
+    keys = each.select("id", F.expr(f"""inline(array(
         struct(xxhash64('replaced', n, i, {without}) AS key, false AS whole),
         struct(xxhash64('left out', n - 1, {without}) AS key, false AS whole),
         struct(if(i = n - 1, xxhash64('left out', n, `left`), NULL) AS key, true AS whole)))""")).where("key IS NOT NULL")
+    several = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
+    keys = keys.join(several, "key", "left_semi").join(found.select("id", "at"), "id")
     # A whole line is compared with lines that have a word more, and these with it.
-    first = keys.groupBy("key").agg(
-        F.min("at").alias("first"), F.min(F.when(F.col("whole"), F.col("at"))).alias("first_whole"), F.count("*").alias("n")).where("n > 1")
+    first = keys.groupBy("key").agg(F.min("at").alias("first"), F.min(F.when(F.col("whole"), F.col("at"))).alias("first_whole"))
     partner = F.when(F.col("first_whole").isNull() | F.col("whole"), F.col("first")).otherwise(F.col("first_whole"))
-    pairs = keys.join(first, "key").withColumn("partner", partner).where("partner < at").select("line", "partner").distinct()
-    a = found.select("line", F.col("words").alias("a"))
+    pairs = keys.join(first, "key").withColumn("partner", partner).where("partner < at").select("id", "partner").distinct()
+    a = found.select("id", "line", F.col("words").alias("a"))
     b = found.select(F.col("at").alias("partner"), F.col("words").alias("b"))
-    return pairs.join(a, "line").join(b, "partner").where(_one_word_apart("a", "b")).select("line").distinct()
+    return pairs.join(a, "id").join(b, "partner").where(_one_word_apart("a", "b")).select("line").distinct()
 
 
 def remove_repeated_lines(documents: DataFrame, near_words: int = 10) -> DataFrame:
@@ -81,19 +90,17 @@ def remove_repeated_lines(documents: DataFrame, near_words: int = 10) -> DataFra
     Columns of the counts' names are replaced.
     """
     documents = documents.drop("n_lines", "n_removed")
-    # Sorts as the ids do, those without an id last; equal rows have the same.
-    order = "concat(if(doc_id IS NULL, '1', '0'), lpad(hex(coalesce(bigint(doc_id), 0L) ^ shiftleft(1L, 63)), 16, '0'), lpad(hex(xxhash64(text)), 16, '0'))"
-    texts = documents.withColumn("_doc", F.expr(order))
-    lines = texts.select("_doc", F.posexplode(F.split("text", "\n")).alias("place", "line_text")).where(F.col("line_text").rlike(r"[^\x20\x09-\x0D]"))
-    at = F.concat("_doc", F.lpad(F.hex("place"), 8, "0"))
-    lines = lines.select(at.alias("at"), F.unhex(F.md5("line_text")).alias("line"), _words(F.col("line_text")).alias("words"))
-    lines = lines.select("at", "line", F.when(F.size("words") >= max(4, near_words), _half_keys("words")).alias("halves"))
-    distinct = lines.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("n"), F.first("halves").alias("halves"))
-    near = _near_copies(distinct, texts.select("_doc", "text")).withColumn("near", F.lit(True))
+    ensure_checkpoint_dir(documents.sparkSession)
+    texts = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    lines = texts.select("doc_id", "_row", F.posexplode(F.split("text", "\n")).alias("place", "words")).where(F.col("words").rlike(r"[^\x20\x09-\x0D]"))
+    lines = lines.select(_position("place").alias("at"), F.unhex(F.md5("words")).alias("line"), _words(F.col("words")).alias("words"))
+    halves = F.when(F.size("words") >= max(4, near_words), _half_keys("words"))
+    distinct = lines.select("at", "line", halves.alias("halves")).groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("n"), F.first("halves").alias("halves")).checkpoint()
+    near = _near_copies(distinct, texts.select("doc_id", "text", "_row")).withColumn("near", F.lit(True))
     repeated = distinct.select("line", F.col("at").alias("first"), "n").join(near, "line", "left").where("n > 1 OR near")
     gone = lines.select("at", "line").join(repeated, "line").where("near OR first < at")
-    gone = gone.groupBy(_document("at").alias("_doc")).agg(F.collect_set(_place("at")).alias("_gone"))
-    out = texts.join(gone, "_doc", "left")
+    gone = gone.groupBy(_row("at").alias("_row")).agg(F.collect_set(_place("at")).alias("_gone"))
+    out = texts.join(gone, "_row", "left")
     kept = F.expr("""array_join(transform(array_except(sequence(0, size(split(text, '\n')) - 1), _gone), i -> split(text, '\n')[i]), '\n')""")
     out = out.withColumns({"n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long"), "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"), "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)})
     return out.select(*documents.columns, "n_lines", "n_removed")
