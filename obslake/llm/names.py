@@ -6,8 +6,11 @@ the same name without exchanging a dictionary.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _WHITE = np.zeros(256, bool)
@@ -51,6 +54,14 @@ def text_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def slices(*columns: pa.Array) -> Iterator[list[pa.ChunkedArray]]:
+    """The rows of a batch in slices of about a megabyte of text."""
+    size = sum(pc.binary_length(c).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+    cuts = sorted({0, *np.flatnonzero(np.diff(np.cumsum(size) // (1 << 20), prepend=-1)), len(columns[0])})
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True) if len(cuts) > 1 else [(0, 0)]:
+        yield [pa.chunked_array([c.slice(a, b - a)]) for c in columns]
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each run of bytes other than ASCII white space, and the
     bounds of each text in words; no word crosses a text's end."""

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
 
-from obslake.llm.names import text_bytes, word_names, word_spans
+from obslake.llm.names import slices, text_bytes, word_names, word_spans
 
 VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -21,7 +21,6 @@ VERDICT = (
 )
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _STARTS_CHARACTER = np.arange(256) & 0xC0 != 0x80
-_SLICE = 1 << 21
 
 
 def repeat_lengths(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -123,10 +122,6 @@ def repetition_verdict(text: Column, min_repeat: int = 10, max_covered: float =
     @F.arrow_udf(VERDICT)
     def verdict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            whole = pa.chunked_array([batch])
-            sizes = np.cumsum(pa.compute.binary_length(batch).fill_null(0).to_numpy(zero_copy_only=False)) // _SLICE
-            cuts = [*np.flatnonzero(np.diff(sizes, prepend=-1)), len(batch)]
-            parts = [measure(whole.slice(a, b - a), min_repeat, max_covered, max_longest) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.concat_arrays(parts) if parts else measure(whole, min_repeat, max_covered, max_longest)
+            yield pa.concat_arrays([measure(texts, min_repeat, max_covered, max_longest) for (texts,) in slices(batch)])
 
     return verdict(text.cast("string"))

@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from obslake.llm.decontamination import find_leaks
+from obslake.llm.license_scan import fit, license_notices, sample_ordinary
 from obslake.llm.line_dedup import remove_repeated_lines
+from obslake.llm.near_dedup import class_ids, near_classes
 from obslake.llm.packing import pack_documents
 from obslake.llm.quality import repetition_verdict
 from obslake.llm.sharding import assign_shards
 from obslake.llm.substring_dedup import remove_repeated_passages
 from obslake.llm.suffix_dedup import remove_repeated_bytes
+from obslake.llm.url_filter import judge_urls, mine_rules
 from obslake.sources.tables import read_table
 
 
@@ -58,3 +61,31 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of each document, none over 64 MiB of text."""
     found = assign_shards(read_table(spark, tables_dir, "documents").select("doc_id", "text"), max_bytes=64 << 20)
     return found.select("doc_id", "shard", "shard_bytes")
+
+
+#: Hosts and paths on which people have decided; the longest rule that fits wins.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path and verdict of each page's url.
+
+    The labels rate the document taken from the page of the same number; a page is bad if
+    that is toxic or of low quality.
+    """
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), F.expr("toxic = 1 OR quality = 0").alias("bad"))
+    found = judge_urls(pages, URL_RULES, mine_rules(pages.join(labels, "page_id")))
+    return found.select("page_id", "host", "path", "rule", "verdict")
+
+
+def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents: paragraph, family, probability and likeness."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit(sample_ordinary(documents, rows=1000))
+    return documents.select("doc_id", F.inline(license_notices(F.col("text"), model)))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies of each document, named by its smallest id."""
+    return class_ids(near_classes(read_table(spark, tables_dir, "documents"), least=0.8))
