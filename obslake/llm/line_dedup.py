@@ -20,10 +20,10 @@ def _words(line: Column) -> Column:
 
 
 def _half_keys(words: str) -> Column:
-    """Keys of the first and last k words, for k a little under half of the line's length and
-    of the length of a line that is one word shorter."""
+    """Keys of the first and last k words, even and odd, for k a little under half of the line's
+    length and of the length of a line that is one word shorter."""
     return F.expr(f"""flatten(transform(array_distinct(array((size({words}) - 1) div 2, (size({words}) - 2) div 2)), k -> array(
-        xxhash64('first', k, slice({words}, 1, int(k))), xxhash64('last', k, slice({words}, -int(k), int(k))))))""")
+        xxhash64(k, slice({words}, 1, int(k))) & -2L, xxhash64(k, slice({words}, -int(k), int(k))) | 1L)))""")
 
 
 def _one_word_apart(a: str, b: str) -> Column:
@@ -50,23 +50,27 @@ def _place(at: str) -> Column:
 
 def _near_copies(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Distinct lines that are one word apart from an earlier line."""
-    halves = lines.where("halves IS NOT NULL").select("line", "at", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    some = halves.join(shared, "half", "left_semi").select("line", "at").distinct()
-    wanted = some.groupBy(_row("at").alias("_row")).agg(F.collect_list(F.struct("line", _place("at").alias("place"))).alias("wanted"))
+    halves = lines.where("halves IS NOT NULL").select(F.xxhash64("line").alias("id"), F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("half")
+    # 1 if another line has the same first half, 2 if the last, 3 if both.
+    some = halves.join(shared, "half", "left_semi").groupBy("id").agg(F.bit_or(F.expr("1 + (half & 1)")).alias("same"))
+    some = lines.withColumn("id", F.xxhash64("line")).join(some, "id").select("line", "at", "same")
+    wanted = some.groupBy(_row("at").alias("_row")).agg(F.collect_list(F.struct("line", "same", _place("at").alias("place"))).alias("wanted"))
     found = texts.join(wanted, "_row").select("doc_id", "_row", F.split("text", "\n").alias("all"), F.inline("wanted"))
-    found = found.select("line", F.xxhash64("line").alias("id"), _position("place").alias("at"), _words(F.get("all", F.col("place"))).alias("words"))
-    found = found.dropDuplicates(["id"])  # rows equal in id and text
+    found = found.select("line", "same", F.xxhash64("line").alias("id"), _position("place").alias("at"), _words(F.get("all", F.col("place"))).alias("words"))
+    found = found.dropDuplicates(["id", "at"])  # rows equal in id and text
 
-    each = found.select("id", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-    each = each.select("id", "n", "i", F.xxhash64("word", "i").alias("own"), F.xxhash64("word", F.col("i") - 1).alias("before"))
-    line = W.partitionBy("id")
+    each = found.select("id", "at", "same", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
+    each = each.select("id", "at", "same", "n", "i", F.xxhash64("word", "i").alias("own"), F.xxhash64("word", F.col("i") - 1).alias("before"))
+    line = W.partitionBy("id", "at")  # as the rows lie already
     upto = line.orderBy("i").rowsBetween(W.unboundedPreceding, 0)
-    each = each.select("id", "n", "i", "own", F.bit_xor("own").over(upto).alias("left"), F.bit_xor("before").over(upto).alias("moved"), F.bit_xor("before").over(line).alias("all"))
+    each = each.select("id", "at", "same", "n", "i", "own", F.bit_xor("own").over(upto).alias("left"), F.bit_xor("before").over(upto).alias("moved"), F.bit_xor("before").over(line).alias("all"))
     without = "`left` ^ own ^ moved ^ `all`"
+    # The edited word is not in the half that the lines share.
+    edited = "((same & 1 = 1 AND i >= (n - 2) div 2) OR (same & 2 = 2 AND i <= n - 1 - (n - 2) div 2))"
     keys = each.select("id", F.expr(f"""inline(array(
-        struct(xxhash64('replaced', n, i, {without}) AS key, false AS whole),
-        struct(xxhash64('left out', n - 1, {without}) AS key, false AS whole),
+        struct(if({edited}, xxhash64('replaced', n, i, {without}), NULL) AS key, false AS whole),
+        struct(if({edited}, xxhash64('left out', n - 1, {without}), NULL) AS key, false AS whole),
         struct(if(i = n - 1, xxhash64('left out', n, `left`), NULL) AS key, true AS whole)))""")).where("key IS NOT NULL")
     several = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
     keys = keys.join(several, "key", "left_semi").join(found.select("id", "at"), "id")

@@ -8,7 +8,6 @@ documents and none needs padding; pieces of equal length are batched together.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,10 +41,11 @@ class Encoder:
         self.careful = Tokenizer.from_str(definition)
         self.quick = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=byte_ranks(spec["model"]["vocab"], set(special)), special_tokens=special)
 
-    def __call__(self, text: str) -> list[int]:
-        if len(text) > _LONG_RUN and re.search(r"\S{%d}|\s{%d}" % (_LONG_RUN, _LONG_RUN), text):
-            return self.careful.encode(text, add_special_tokens=False).ids
-        return self.quick.encode(text, allowed_special="all")
+    def __call__(self, text: str) -> np.ndarray:
+        runs = [len(w) for w in text.split()]
+        if max(runs, default=0) > _LONG_RUN or len(text) - sum(runs) - len(runs) > _LONG_RUN:
+            return np.array(self.careful.encode(text, add_special_tokens=False).ids, "<u4")
+        return self.quick.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -73,7 +73,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, longest: int = 204
         for batch in batches:
             rows, waiting = [], 0
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id))
                 start = 0
                 for n in piece_lengths(len(ids), longest):
                     rows.append((doc, start, n, len(ids), 0, ids[start : start + n].tobytes()))
