@@ -4,17 +4,19 @@ A caller-supplied translator turns prompts into Spark SQL.  Submitted SQL is
 cleaned and checked before it may run: exactly one read-only query, no file
 paths, no host calls.  Cleaning and the lexical checks are JVM expressions
 over the whole request table; only distinct cleaned texts that pass them are
-handed to Spark's own parser (``EXPLAIN``, which never executes), since the
-parser lives in the driver's session.
+handed to Spark's own parser, which neither analyses nor runs them and lives
+in the driver's session.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,8 +115,6 @@ _STRINGS_COMMENTS = (r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*[\s\
                      r"""|(`[^`]*`)""")
 _UNCLOSED = r"""'(?:[^'\\]|\\.)*$|"(?:[^"\\]|\\.)*$|/\*[\s\S]*$"""
 _QUOTED_IDENT = r"`[^`]*`"
-_FILE_READ = r"(?i)\b(parquet|orc|json|csv|text|avro|binaryfile|delta|xml)\s*\.\s*`"
-_HOST_CALL = r"(?i)`?\b(reflect|java_method|try_reflect)`?\s*\("
 _LEADING_QUERY = r"(?i)^[\s(]*(select|values|with)\b"
 
 
@@ -137,32 +137,71 @@ def lexical_checks(requests: DataFrame, text_col: str = "sql_text") -> DataFrame
         (F.col(text_col).isNull() | (F.col("cleaned") == "")).alias("_empty"),
         F.regexp_like("_bare", F.lit(r";\s*\S")).alias("_multi"),
         F.regexp_like("_bare", F.lit(_LEADING_QUERY)).alias("_lead"),
-        F.regexp_like("_code", F.lit(_FILE_READ)).alias("_file"),
-        F.regexp_like("_code", F.lit(_HOST_CALL)).alias("_host"),
     ).drop("_code", "_bare")
 
 
-# Names of parsed plan nodes that write, change state or are not queries.
-_NOT_QUERY_NODES = re.compile(
+# Classes of parsed plans that write, change state or are not queries.
+_NOT_QUERY = re.compile(
     r"InsertInto\w*|\w*Command|\w*Statement|Drop\w+|Create\w+|Replace\w+|DeleteFrom\w*|Update\w*|"
     r"Merge\w*|Alter\w+|Truncate\w*|Set\w+|Cache\w*|Uncache\w*|Refresh\w*|Repair\w*|"
     r"Describe\w*|Show\w+|Call|Load\w*|AppendData|Overwrite\w*|Explain\w*|Use\w*|Add\w*|Comment\w*")
-_NODE_NAME = re.compile(r"^[\s:+\-|]*'?(\w+)")
-
-
-def parse_outcome(spark: SparkSession, text: str) -> str | None:
-    """``parse_error``, ``not_query`` or None (a read-only query), by Spark's parser.
-
-    ``EXPLAIN`` parses the statement without running it; unknown tables or
-    columns only fail analysis, which is not a parse failure.
+_FILE_SOURCE = re.compile(r"(?i)(.*\.)?(parquet|orc|json|csv|text|avro|binaryfile|delta|xml)")
+_HOST_FUNCTIONS = {"reflect", "java_method", "try_reflect"}
+
+
+def _table_outcome(parts: list[str]) -> str:
+    """``file_access`` if a table of this name is read by path."""
+    return "file_access" if len(parts) == 2 and (_FILE_SOURCE.fullmatch(parts[0]) or "/" in parts[1]) else "passed"
+
+
+def _function_outcome(parts: list[str]) -> str:
+    return "host_call" if parts[-1].lower() in _HOST_FUNCTIONS else "passed"
+
+
+def _node_outcomes(nodes) -> Iterator[str]:
+    """The reasons against a parsed plan, from all of its nodes and their expressions."""
+    if isinstance(nodes, dict):
+        for value in nodes.values():
+            yield from _node_outcomes(value)
+    elif isinstance(nodes, list):
+        for k, node in enumerate(nodes):
+            yield from _node_outcomes(node)
+            if not isinstance(node, dict) or "class" not in node:
+                continue
+            package, _, name = node["class"].rpartition(".")
+            if ("plans.logical" in package or "sql.execution" in package) and _NOT_QUERY.fullmatch(name):
+                yield "not_query"
+            elif name == "ScriptTransformation":
+                yield "host_call"
+            elif name == "UnresolvedFunction":
+                yield _function_outcome(node["nameParts"][1:-1].split(", "))
+            elif name == "UnresolvedRelation":
+                yield _table_outcome(node["multipartIdentifier"][1:-1].split(", ", 1))
+            elif name in ("PlanWithUnresolvedIdentifier", "ExpressionWithUnresolvedIdentifier"):
+                # IDENTIFIER(...): a plain name is judged as if written out, a computed one is refused.
+                of = node["identifierExpr"]
+                given = of[0] if isinstance(of, list) else nodes[k + 1]
+                plain = given["class"].endswith(".Literal") and re.findall(r"`([^`]*)`|([^.`]+)", given["value"] or "")
+                parts = [x or y for x, y in plain or []]
+                if name.startswith("Plan"):
+                    yield _table_outcome(parts) if parts else "file_access"
+                else:
+                    yield _function_outcome(parts) if parts else "host_call"
+
+
+def parse_outcome(spark: SparkSession, text: str) -> str:
+    """``passed`` for a query that only reads tables, else the first of ``parse_error``,
+    ``not_query``, ``file_access`` and ``host_call`` that holds.
+
+    The text is parsed and nothing more: analysing or optimising a query can already
+    call the functions in it.
     """
     try:
-        plan = spark.sql("EXPLAIN EXTENDED " + text).collect()[0][0]
-    except Exception as e:
-        return "parse_error" if "PARSE" in str(e).upper() or "ParseException" in type(e).__name__ else "not_query"
-    parsed = plan.split("== Analyzed Logical Plan ==")[0].splitlines()[1:]
-    names = [m.group(1) for m in map(_NODE_NAME.match, parsed) if m]
-    return "not_query" if any(_NOT_QUERY_NODES.fullmatch(n) for n in names) else None
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(text)
+    except AnalysisException:
+        return "parse_error"
+    found = set(_node_outcomes(json.loads(plan.toJSON())))
+    return next((x for x in ("not_query", "file_access", "host_call") if x in found), "passed")
 
 
 def check_sql(spark: SparkSession, requests: DataFrame, text_col: str = "sql_text",
@@ -185,8 +224,9 @@ def check_sql(spark: SparkSession, requests: DataFrame, text_col: str = "sql_tex
               .when(F.col("_multi"), "multiple_statements")
               .when(outcome == "parse_error", "parse_error")
               .when((outcome == "not_query") | ~F.col("_lead"), "not_query")
-              .when(F.col("_file"), "file_access")
-              .when(F.col("_host"), "host_call"))
+              .when(outcome.isin("file_access", "host_call"), outcome)
+              # A text that was not checked, as when it is computed anew and differs, is refused.
+              .when(outcome.isNull() | (outcome != "passed"), "parse_error"))
     out = d.withColumn("reason", reason)
     return out.select(*requests.columns, F.col("reason").isNull().alias("allowed"), "reason",
                       F.when(F.col("reason").isNull(), F.col("cleaned")).alias("sql"))

@@ -159,9 +159,8 @@ def temp_humidity_correlation(obs: DataFrame) -> DataFrame:
     r = r.where(F.col("t").isNotNull() & F.col("h").isNotNull())
     return r.groupBy("location_country").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("t", F.col("h").cast("double")).alias("corr"),
-    ).select("location_country", "pairs",
-             F.when(F.isnan("corr"), None).otherwise(F.col("corr")).alias("corr"))
+        # NULL where all temperatures or all humidities are equal.
+        F.try_divide(F.covar_pop("t", F.col("h").cast("double")), F.stddev_pop("t") * F.stddev_pop("h")).alias("corr"))
 
 
 def hottest_place_per_country(obs: DataFrame) -> DataFrame:

@@ -19,5 +19,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the session's storage; a storage error is raised."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
+def was_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write job into the folder has finished."""
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "observations")

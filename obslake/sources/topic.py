@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from obslake.operators.topic import assign_offsets
 from obslake.schema import ENVELOPE_SCHEMA
 from obslake.session import configure
+from obslake.sources.tables import path_exists, was_written
 
 
 def read_topic(spark: SparkSession, topic_dir: str) -> DataFrame:
@@ -62,15 +63,12 @@ def end_offsets(spark: SparkSession, topic_dir: str, topic: str) -> list:
     Read from the kept end offsets; a folder written without them is scanned
     once instead.
     """
-    try:
+    if was_written(spark, _ends_path(topic_dir, topic)):
         return spark.read.schema(_ENDS_SCHEMA).parquet(_ends_path(topic_dir, topic)).collect()
-    except Exception:
-        pass
-    try:
-        landed = read_topic(spark, topic_dir).where(F.col("topic") == topic)
-        return landed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).collect()
-    except Exception:
+    if not path_exists(spark, topic_dir):
         return []
+    landed = read_topic(spark, topic_dir).where(F.col("topic") == topic)
+    return landed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).collect()
 
 
 def publish(spark: SparkSession, records: DataFrame, topic_dir: str, topic: str,

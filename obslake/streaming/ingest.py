@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from obslake.operators.topic import good_rows, parse_records, quarantine_rows, topic_records
 from obslake.schema import DEFAULT_TOPIC, TABLE_SCHEMA, table_ddl
+from obslake.sources.tables import path_exists, was_written
 from obslake.sources.topic import read_topic, read_topic_stream
 from obslake.session import configure
 
@@ -103,17 +104,10 @@ def _ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None
 def _start_filter(spark: SparkSession, paths: IngestPaths, topic_dir: str, topic: str,
                   starting: str) -> DataFrame | None:
     """End offsets recorded at first start when starting at ``latest``."""
-    try:
+    if was_written(spark, paths.start_positions):
         return spark.read.parquet(paths.start_positions)
-    except Exception:
-        pass
-    if starting != "latest":
-        return None
-    try:
-        has_checkpoint = bool(spark.read.text(os.path.join(paths.checkpoint, "offsets")).limit(1).collect())
-    except Exception:
-        has_checkpoint = False
-    if has_checkpoint:
+    started = path_exists(spark, os.path.join(paths.checkpoint, "metadata"))
+    if starting != "latest" or started:
         return None
     ends = (read_topic(spark, topic_dir).where(F.col("topic") == topic)
             .groupBy("partition").agg(F.max("offset").alias("end_offset")))
@@ -126,11 +120,6 @@ def offset_ranges(records: DataFrame) -> list:
     return records.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
-
-
 def stored_keys(spark: SparkSession, paths: IngestPaths, ranges: list, batch_id: int) -> DataFrame | None:
     """Keys that earlier batches stored within the batch's offset ranges.
 
@@ -141,7 +130,7 @@ def stored_keys(spark: SparkSession, paths: IngestPaths, ranges: list, batch_id:
     for r in ranges:
         for b in range(r["lo"] // KEY_BUCKET, r["hi"] // KEY_BUCKET + 1):
             folder = os.path.join(paths.keys, f"partition={r['partition']}", f"bucket={b}")
-            if _exists(spark, folder):
+            if path_exists(spark, folder):
                 folders.append(folder)
     if not folders:
         return None

@@ -21,6 +21,7 @@ from obslake.functions.columns import complete_places
 from obslake.operators.topic import good_rows, parse_records
 from obslake.schema import PLACE, POLL_TIME, READING_TIME
 from obslake.session import configure, ensure_checkpoint_dir
+from obslake.sources.tables import path_exists
 from obslake.sources.topic import read_topic_stream
 
 WATERMARK = "6 hours"
@@ -49,10 +50,9 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
     parts = [r[0] for r in updates.select(part).distinct().collect()]
     if not parts:
         return
-    try:
-        old = spark.read.parquet(path).where(F.col(part).isin(parts))
-    except Exception:
-        old = None
+    old = None
+    if path_exists(spark, path):  # any other failure to read it stops the job
+        old = spark.read.schema(updates.schema).parquet(path).where(F.col(part).isin(parts))
     if old is None:
         merged = updates
     elif pick is None:

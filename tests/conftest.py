@@ -1,24 +1,10 @@
-"""Shared fixtures: one local Spark session and DuckDB views of the tables."""
+"""A local Spark session for the tests."""
 
 from __future__ import annotations
 
-import math
-import os
-
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["places", "api_responses", "topic_messages", "observations", "questions", "sql_requests"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,60 +18,3 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float) and math.isnan(v):
-        return "nan"
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of_spark(df):
-    cols = df.columns
-    return cols, [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
-
-
-def rows_of_duck(con, sql, cols):
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in cols]
-    return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), round(x, 4) if isinstance(x, float) else
-                  (x if x is not None else 0)) for x in row)
-
-
-def _same(a, b):
-    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(df, con, sql):
-    cols, got = rows_of_spark(df)
-    want = rows_of_duck(con, sql, cols)
-    got.sort(key=_key)
-    want.sort(key=_key)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert _same(g, w), f"got {g}\nwant {w}"

@@ -6,7 +6,7 @@ import pytest
 
 from obslake.plans import conformance as C
 
-from conftest import assert_same_rows, duck, tables_dir
+from table_compare import assert_same_rows, duck, tables_dir
 
 NAMES = ["sql_aggregates", "sql_distinct", "sql_grouping_sets", "sql_equi_join", "sql_subqueries",
          "sql_range_join", "sql_ranking", "sql_window_frames", "sql_top_k", "sql_set_ops",

@@ -8,7 +8,7 @@ from obslake.operators import topic as TP
 from obslake.plans import observations as J
 from obslake.sources.topic import read_topic
 
-from conftest import tables_dir
+from table_compare import tables_dir
 
 
 def _plan(df) -> str:

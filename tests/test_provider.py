@@ -9,7 +9,7 @@ from obslake.operators.replies import request_urls
 from obslake.plans import topic as TJ
 from obslake.sources.provider import fetch_observations
 
-from conftest import tables_dir
+from table_compare import tables_dir
 
 
 def test_fetch_observations_one_reply_per_request(spark):

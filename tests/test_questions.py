@@ -9,7 +9,7 @@ from obslake.operators import questions_sql as Q
 from obslake.plans import questions as QJ
 from obslake.schema import TABLE_COLUMNS
 
-from conftest import assert_same_rows, duck, tables_dir
+from table_compare import assert_same_rows, duck, tables_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -68,6 +68,16 @@ CHECK_CASES = [
     ("SELECT `reflect`('java.lang.System', 'getenv')", False, "host_call"),
     ("SELECT * FROM json.`/tmp/x.json`", False, "file_access"),
     ("SELECT 'parquet.`/x`' AS text_only", True, None),
+    ("SELECT * FROM `parquet`.`/path`", False, "file_access"),
+    ("SELECT * FROM IDENTIFIER('parquet.`/path`')", False, "file_access"),
+    ("SELECT * FROM IDENTIFIER('weather')", True, None),
+    ("SELECT 1 WHERE 1 IN (SELECT a FROM orc.`/path`)", False, "file_access"),
+    ("WITH a AS (SELECT * FROM csv.`/path`) SELECT * FROM a", False, "file_access"),
+    ("SELECT IDENTIFIER('reflect')('java.lang.System', 'getenv')", False, "host_call"),
+    ("SELECT IDENTIFIER(concat('re', 'flect'))('java.lang.System', 'getenv')", False, "host_call"),
+    ("SELECT transform(a) USING 'cat' FROM weather", False, "host_call"),
+    ("SELECT 'first\nUpdate\nCall' AS lines", True, None),
+    ("SELECT json.`location_name` FROM weather AS json", True, None),
 ]
 
 
@@ -84,6 +94,19 @@ def test_check_sql_cases(spark):
     assert got[3]["sql"] == "SELECT location_name FROM weather"
 
 
+def test_check_calls_nothing_in_the_text(spark):
+    # Made-up hostile text: an optimiser would call it while planning.
+    text = "SELECT reflect('java.lang.System', 'setProperty', 'obslake.test', 'set') FROM VALUES (1)"
+    req = spark.createDataFrame([(1, text)], "request_id bigint, sql_text string")
+    assert QN.check_sql(spark, req).collect()[0]["reason"] == "host_call"
+    assert spark._jvm.java.lang.System.getProperty("obslake.test") is None
+
+
+def test_results_keep_null_columns(spark):
+    keyed = spark.createDataFrame([(1, "SELECT 1 AS a, CAST(NULL AS INT) AS b")], "request_id bigint, sql string")
+    assert [r["row"] for r in QJ.run_sql_texts(spark, keyed, spark.range(1)).collect()] == ['{"a":1,"b":null}']
+
+
 def test_check_never_runs_the_text(spark):
     spark.range(3).createOrReplaceTempView("keep_me")
     req = spark.createDataFrame([(1, "DROP VIEW keep_me")], "request_id bigint, sql_text string")

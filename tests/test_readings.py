@@ -7,7 +7,7 @@ import pytest
 from obslake.operators import readings_sql as Q
 from obslake.plans import observations as J
 
-from conftest import assert_same_rows, duck, tables_dir
+from table_compare import assert_same_rows, duck, tables_dir
 
 CASES = [
     ("distinct_readings", J.distinct_readings, Q.DISTINCT_READINGS_SQL),

@@ -12,7 +12,7 @@ from obslake.operators import replies_sql as Q
 from obslake.plans import replies as RJ
 from obslake.plans import topic as TJ
 
-from conftest import assert_same_rows, duck, tables_dir
+from table_compare import assert_same_rows, duck, tables_dir
 
 CASES = [
     ("classify_reply_failures", RJ.classify_reply_failures, Q.CLASSIFY_REPLY_FAILURES_SQL),
