@@ -14,6 +14,17 @@ from pyspark.sql import Column, DataFrame, Window as W, functions as F
 from obslake.session import ensure_checkpoint_dir
 
 
+#: Bytes of a list of lines up to which every executor gets a copy, and those of a line in it.
+BROADCAST_BYTES = 32 << 20
+_LINE_BYTES = 120
+
+
+def _copied_if_small(lines: DataFrame) -> DataFrame:
+    """Joins with a short list send it to all tasks; a longer one is shuffled."""
+    lines = lines.checkpoint()
+    return F.broadcast(lines) if lines.count() * _LINE_BYTES <= BROADCAST_BYTES else lines
+
+
 def _words(line: Column) -> Column:
     plain = F.when(line.rlike(r"[\x09-\x0D]"), F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
     return F.array_remove(F.split(plain, " "), "")
@@ -53,12 +64,14 @@ def _near_copies(lines: DataFrame, texts: DataFrame) -> DataFrame:
     halves = lines.where("halves IS NOT NULL").select(F.xxhash64("line").alias("id"), F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("half")
     # 1 if another line has the same first half, 2 if the last, 3 if both.
-    some = halves.join(shared, "half", "left_semi").groupBy("id").agg(F.bit_or(F.expr("1 + (half & 1)")).alias("same"))
-    some = lines.withColumn("id", F.xxhash64("line")).join(some, "id").select("line", "at", "same")
+    some = halves.join(_copied_if_small(shared), "half", "left_semi").groupBy("id").agg(F.bit_or(F.expr("1 + (half & 1)")).alias("same"))
+    some = lines.withColumn("id", F.xxhash64("line")).join(_copied_if_small(some), "id").select("line", "at", "same").checkpoint()
     wanted = some.groupBy(_row("at").alias("_row")).agg(F.collect_list(F.struct("line", "same", _place("at").alias("place"))).alias("wanted"))
+    if some.count() * _LINE_BYTES <= BROADCAST_BYTES:
+        wanted = F.broadcast(wanted)
     found = texts.join(wanted, "_row").select("doc_id", "_row", F.split("text", "\n").alias("all"), F.inline("wanted"))
     found = found.select("line", "same", F.xxhash64("line").alias("id"), _position("place").alias("at"), _words(F.get("all", F.col("place"))).alias("words"))
-    found = found.dropDuplicates(["id", "at"])  # rows equal in id and text
+    found = found.dropDuplicates(["id", "at"]).checkpoint()  # rows equal in id and text
 
     each = found.select("id", "at", "same", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
     each = each.select("id", "at", "same", "n", "i", F.xxhash64("word", "i").alias("own"), F.xxhash64("word", F.col("i") - 1).alias("before"))
@@ -73,7 +86,7 @@ def _near_copies(lines: DataFrame, texts: DataFrame) -> DataFrame:
         struct(if({edited}, xxhash64('left out', n - 1, {without}), NULL) AS key, false AS whole),
         struct(if(i = n - 1, xxhash64('left out', n, `left`), NULL) AS key, true AS whole)))""")).where("key IS NOT NULL")
     several = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
-    keys = keys.join(several, "key", "left_semi").join(found.select("id", "at"), "id")
+    keys = keys.join(_copied_if_small(several), "key", "left_semi").join(found.select("id", "at"), "id")
     # A whole line is compared with lines that have a word more, and these with it.
     first = keys.groupBy("key").agg(F.min("at").alias("first"), F.min(F.when(F.col("whole"), F.col("at"))).alias("first_whole"))
     partner = F.when(F.col("first_whole").isNull() | F.col("whole"), F.col("first")).otherwise(F.col("first_whole"))
@@ -101,7 +114,9 @@ def remove_repeated_lines(documents: DataFrame, near_words: int = 10) -> DataFra
     halves = F.when(F.size("words") >= max(4, near_words), _half_keys("words"))
     distinct = lines.select("at", "line", halves.alias("halves")).groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("n"), F.first("halves").alias("halves")).checkpoint()
     near = _near_copies(distinct, texts.select("doc_id", "text", "_row")).withColumn("near", F.lit(True))
+    near = _copied_if_small(near)
     repeated = distinct.select("line", F.col("at").alias("first"), "n").join(near, "line", "left").where("n > 1 OR near")
+    repeated = _copied_if_small(repeated)
     gone = lines.select("at", "line").join(repeated, "line").where("near OR first < at")
     gone = gone.groupBy(_row("at").alias("_row")).agg(F.collect_set(_place("at")).alias("_gone"))
     out = texts.join(gone, "_row", "left")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from obslake.llm import line_dedup
 from obslake.llm.line_dedup import remove_repeated_lines
 
 SCHEMA = "doc_id long, text string, line string, n_lines int"
@@ -34,7 +37,9 @@ def plain(rows, least):
     return out
 
 
-def test_against_plain_comparison(spark):
+@pytest.mark.parametrize("limit", [32 << 20, -1])
+def test_against_plain_comparison(spark, limit, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", limit)
     r = random.Random(3)
     base = [[r.choice("abcdefgh") + str(r.randint(0, 3)) for _ in range(r.randint(1, 14))] for _ in range(40)]
     rows = []
