@@ -13,6 +13,7 @@ Spark still partitions the work; typing the flat record is left to the JVM
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,6 +21,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obslake.schema import READING_SCHEMA
+
 
 def leaf_items(doc: dict, prefix: str = "", sep: str = "_") -> Iterator[tuple[str, object]]:
     """(name, value) of every leaf of ``doc`` in document order, without recursion."""
@@ -59,8 +62,24 @@ def flatten_object(doc: dict, prefix: str = "", sep: str = "_", dash_to: str | N
     return flat
 
 
+# Half of an escaped pair, which UTF-8 cannot hold.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _plain(text: str) -> str:
+    return _LONE_SURROGATE.sub("\ufffd", text)
+
+
 def _dumps(value) -> str:
-    return json.dumps(value, ensure_ascii=False, allow_nan=True)
+    return _plain(json.dumps(value, ensure_ascii=False, allow_nan=True))
+
+
+_IS_TEXT = {f.name: isinstance(f.dataType, T.StringType) for f in READING_SCHEMA.fields}
+
+
+def _right_type(name: str, value) -> bool:
+    """Whether a known field has the JSON type of its column: text or not."""
+    return name not in _IS_TEXT or isinstance(value, str) == _IS_TEXT[name]
 
 
 @F.pandas_udf(T.StringType())
@@ -82,11 +101,13 @@ def flat_json(body: pd.Series, stamp: pd.Series) -> pd.Series:
 
 @F.pandas_udf(T.StringType())
 def normalised_flat_json(body: pd.Series) -> pd.Series:
-    """Flat record of each body as JSON text with ``-`` in names read as ``_``."""
+    """Flat record of each body as JSON text with ``-`` in names read as ``_``,
+    without the known fields whose value has the wrong JSON type."""
     out = []
     for text in body:
         doc = load_object(text)
-        out.append(None if doc is None else _dumps(flatten_object(doc, dash_to="_")))
+        flat = {} if doc is None else flatten_object(doc, dash_to="_")
+        out.append(None if doc is None else _dumps({k: v for k, v in flat.items() if _right_type(k, v)}))
     return pd.Series(out, dtype=object)
 
 
@@ -106,7 +127,7 @@ def json_leaves(body: pd.Series) -> pd.DataFrame:
             values.append(None)
             continue
         flat = flatten_object(doc)
-        names.append(list(flat.keys()))
+        names.append([_plain(name) for name in flat])
         values.append([_dumps(v) for v in flat.values()])
     return pd.DataFrame({"names": names, "values": values})
 

@@ -25,8 +25,10 @@ _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 def _shape(resp: DataFrame) -> DataFrame:
     """Add JSON shape columns of ``body``: valid, object, top-level ``error``,
     ``error.code`` and ``location.name``."""
-    v = F.try_parse_json("body")
-    is_json = v.isNotNull()
+    # As the one element of a list, so that text after the value is an error.
+    v = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    is_json = F.try_variant_get(v, "$[0]", "variant").isNotNull() & F.try_variant_get(v, "$[1]", "variant").isNull()
+    name = F.try_variant_get(v, "$[0].location.name", "variant")
     is_obj = is_json & F.col("body").rlike(_JSON_OBJECT_START)
     keys = F.json_object_keys("body")
     return resp.select(
@@ -34,8 +36,8 @@ def _shape(resp: DataFrame) -> DataFrame:
         is_json.alias("_json"),
         is_obj.alias("_obj"),
         (is_obj & F.coalesce(F.array_contains(keys, "error"), F.lit(False))).alias("_err"),
-        F.when(is_json, F.try_variant_get(v, "$.error.code", "int")).alias("_code"),
-        F.when(is_obj, F.try_variant_get(v, "$.location.name", "string")).alias("_name"),
+        F.when(is_json, F.try_variant_get(v, "$[0].error.code", "int")).alias("_code"),
+        F.when(is_obj & (F.schema_of_variant(name) == "STRING"), name.cast("string")).alias("_name"),
     )
 
 
