@@ -91,3 +91,19 @@ def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     single = hashed.join(repeated, on=["_h1", "_h2"], how="left_anti").select(*cols)
     multi = hashed.join(repeated, on=["_h1", "_h2"], how="left_semi").select(*cols).distinct()
     return single.unionByName(multi)
+
+
+#: Put after a JSON value in a list, to tell where the value ends.
+END_MARK = "end of record"
+
+
+def in_list(text: str | Column) -> Column:
+    """``text`` as the first element of a JSON list whose second is the end mark."""
+    return F.concat(F.lit("["), text, F.lit(f', "{END_MARK}"]'))
+
+
+def one_json_value(text: str | Column) -> Column:
+    """Whether ``text`` is one JSON value and nothing else.  Spark's parsers stop after the
+    first value, so the text is read inside a list; NaN counts as a value."""
+    parts = F.from_json(in_list(text), "array<string>")
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == END_MARK), F.lit(False))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obslake.functions.columns import complete_places, strip_ws
+from obslake.functions.columns import END_MARK, complete_places, in_list, strip_ws
 from obslake.functions.jsonflat import explode_leaves, flat_json, normalised_flat_json
 from obslake.functions.text import DEFAULT_BASE_URL, form_encode, nonblank, redact_keys, request_url
 from obslake.operators.sequences import fill_forward
@@ -25,9 +25,9 @@ _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 def _shape(resp: DataFrame) -> DataFrame:
     """Add JSON shape columns of ``body``: valid, object, top-level ``error``,
     ``error.code`` and ``location.name``."""
-    # As the one element of a list, so that text after the value is an error.
-    v = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    is_json = F.try_variant_get(v, "$[0]", "variant").isNotNull() & F.try_variant_get(v, "$[1]", "variant").isNull()
+    # In a list with an end mark, so that text after the value is an error.
+    v = F.try_parse_json(in_list("body"))
+    is_json = F.coalesce(F.try_variant_get(v, "$[1]", "string") == END_MARK, F.lit(False))
     name = F.try_variant_get(v, "$[0].location.name", "variant")
     is_obj = is_json & F.col("body").rlike(_JSON_OBJECT_START)
     keys = F.json_object_keys("body")

@@ -7,11 +7,14 @@ key names as ``_``; each record yields one row, good or quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obslake.functions.columns import complete_places
+from obslake.functions.columns import complete_places, one_json_value
 from obslake.schema import DEFAULT_TOPIC, PLACE, READING_TIME, TABLE_COLUMNS, TABLE_SCHEMA
 
 # A '-' inside an object key made of word characters and dashes: followed by the
@@ -20,8 +23,15 @@ from obslake.schema import DEFAULT_TOPIC, PLACE, READING_TIME, TABLE_COLUMNS, TA
 # dashes of dates and negative numbers.
 KEY_DASH = r'-(?=[\w-]*"\s*:)'
 CORRUPT = "_corrupt_record"
-PARSE_SCHEMA = T.StructType(TABLE_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType(), True)])
+# Text columns are parsed as variants, which keep the JSON type: from_json would
+# take a number or an object for text.
+_TEXT = [f.name for f in TABLE_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+PARSE_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.VariantType() if f.name in _TEXT else f.dataType) for f in TABLE_SCHEMA.fields]
+    + [T.StructField(CORRUPT, T.StringType())])
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# Words that from_json reads as numbers even where they are text.
+_QUOTED_NUMBER = r':\s*"[+-]?(?:NaN|INF|Infinity)"'
 
 
 def topic_records(topic_df: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -34,6 +44,29 @@ def topic_records(topic_df: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return topic_df.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
 
 
+def _typed_rows(records: DataFrame, text: Column) -> DataFrame:
+    """Add ``row``, the 48 fields of each JSON object in ``text`` (NULL where a
+    value has the wrong JSON type), and ``_wrong``: whether any value had."""
+    # Parsed through a one-element explode: a filter on the parsed fields then
+    # cannot be pushed below the parse, which would copy from_json into it.
+    d = records.select("*", text.rlike(_QUOTED_NUMBER).alias("_quoted"), text.alias("_text"),
+                       F.explode(F.array(F.from_json(text, PARSE_SCHEMA, _PARSE_OPTIONS))).alias("_raw"))
+    fields, wrong = [], [F.col(f"_raw.{CORRUPT}").isNotNull()]
+    for f in TABLE_SCHEMA.fields:
+        value = F.col(f"_raw.{f.name}")
+        if f.name in _TEXT:
+            kind = F.schema_of_variant(value)
+            wrong.append(~kind.isin("STRING", "VOID"))
+            value = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+        elif isinstance(f.dataType, T.DoubleType):
+            as_text = F.col("_quoted") & F.col("_text").rlike(f'"{f.name}"\\s*:\\s*"')
+            wrong.append(as_text)
+            value = F.when(~as_text, value)
+        fields.append(value.alias(f.name))
+    bad = F.coalesce(reduce(or_, [F.coalesce(w, F.lit(False)) for w in wrong]), F.lit(False))
+    return d.select(*records.columns, F.struct(*fields).alias("row"), bad.alias("_wrong"))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Add ``row`` (the parsed 48 fields), ``good`` and, for the rest, ``reason``.
 
@@ -42,24 +75,27 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     norm = F.regexp_replace(text, KEY_DASH, "_")
-    row = F.from_json(norm, PARSE_SCHEMA, _PARSE_OPTIONS)
-    # Parsed through a one-element explode: a filter on the parsed fields then
-    # cannot be pushed below the parse, which would copy from_json into it.
-    d = records.select("*", F.is_valid_utf8(text).alias("_utf8"), norm.alias("_norm"),
-                       F.explode(F.array(row)).alias("row"))
+    d = _typed_rows(records.select("*", F.is_valid_utf8(text).alias("_utf8"), norm.alias("_norm")), F.col("_norm"))
     good = (F.col("value").isNotNull() & F.col("_utf8")
-            & F.col(f"row.location_name").isNotNull() & F.col(f"row.{READING_TIME}").isNotNull())
+            & F.col("row.location_name").isNotNull() & F.col(f"row.{READING_TIME}").isNotNull()
+            & _nothing_after("_norm"))
     d = d.withColumn("good", F.coalesce(good, F.lit(False)))
     keys = F.from_json(F.col("_norm"), T.MapType(T.StringType(), T.StringType()))
     reason = (F.when(F.col("good"), None)
               .when(F.col("value").isNull(), "null_value")
               .when(F.length("value") == 0, "empty_value")
               .when(~F.col("_utf8"), "invalid_utf8")
-              .when(keys.isNull(),
-                    F.when(F.try_parse_json(F.col("_norm")).isNotNull(), "not_object").otherwise("not_json"))
+              .when(~one_json_value("_norm"), "not_json")
+              .when(keys.isNull(), "not_object")
               .when(F.map_contains_key(keys, "error_code"), "error_record")
               .otherwise("missing_required"))
-    return d.withColumn("reason", reason).drop("_utf8", "_norm")
+    return d.withColumn("reason", reason).drop("_utf8", "_norm", "_wrong")
+
+
+def _nothing_after(text: str) -> Column:
+    """Whether a parsed object is all of ``text``.  Only text with more after its
+    first closing brace is parsed a second time."""
+    return F.when(F.col(text).rlike(r"\}\s*\S"), one_json_value(text)).otherwise(True)
 
 
 def good_rows(parsed: DataFrame, extra: list[str] = ("partition", "offset"),
@@ -87,15 +123,16 @@ def permissive_rows(topic_df: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFram
     """One row per record, nothing quarantined, exact key names.
 
     Invalid UTF-8 bytes become U+FFFD; anything that is not a JSON object
-    gives all-NULL fields.  ``malformed`` marks non-objects and wrong types.
+    or has text after it gives all-NULL fields.  ``malformed`` marks those and
+    records with a value of the wrong type.
     """
     r = topic_records(topic_df, topic)
     text = F.make_valid_utf8(F.col("value").cast("string"))
-    d = r.select("partition", "offset", "value", F.from_json(text, PARSE_SCHEMA, _PARSE_OPTIONS).alias("row"))
-    malformed = (F.col("value").isNull() | (F.length("value") == 0) | F.col("row").isNull()
-                 | F.col(f"row.{CORRUPT}").isNotNull())
-    return d.select(*[F.col(f"row.{c}").alias(c) for c in TABLE_COLUMNS], "partition", "offset",
-                    malformed.alias("malformed"))
+    d = _typed_rows(r.select("partition", "offset", text.alias("json")), F.col("json"))
+    whole = F.col("json").rlike(r"^\s*\{") & _nothing_after("json")
+    d = d.withColumn("_whole", F.coalesce(whole, F.lit(False)))
+    return d.select(*[F.when(F.col("_whole"), F.col(f"row.{c}")).alias(c) for c in TABLE_COLUMNS],
+                    "partition", "offset", (~F.col("_whole") | F.col("_wrong")).alias("malformed"))
 
 
 def delivery_report(topic_df: DataFrame) -> DataFrame:

@@ -100,7 +100,6 @@ def _ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None
         fs.mkdirs(p)
 
 
-
 def _start_filter(spark: SparkSession, paths: IngestPaths, topic_dir: str, topic: str,
                   starting: str) -> DataFrame | None:
     """End offsets recorded at first start when starting at ``latest``."""
@@ -152,8 +151,9 @@ def _write_keys(parsed: DataFrame, paths: IngestPaths, batch_id: int) -> None:
      .partitionBy("partition", "bucket", "batch_id").parquet(paths.keys))
 
 
-def make_batch_writer(spark: SparkSession, paths: IngestPaths, topic: str, start: DataFrame | None):
-    """The ``foreachBatch`` function of the ingest."""
+def make_batch_writer(spark: SparkSession, paths: IngestPaths, topic: str, start: DataFrame | None,
+                      table_name: str | None = None):
+    """The ``foreachBatch`` function of the ingest; ``table_name`` gets each batch as a partition."""
 
     def write_batch(batch_df: DataFrame, batch_id: int) -> None:
         records = topic_records(batch_df, topic)
@@ -172,16 +172,23 @@ def make_batch_writer(spark: SparkSession, paths: IngestPaths, topic: str, start
             _write_keys(parsed, paths, batch_id)
         finally:
             parsed.unpersist()
+        if table_name:
+            spark.sql(f"ALTER TABLE {table_name} ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})")
+            spark.catalog.refreshTable(table_name)
 
     return write_batch
 
 
-def start_ingest(spark: SparkSession, topic_dir: str, root: str, topic: str = DEFAULT_TOPIC,
+def start_ingest(spark: SparkSession, topic_dir: str | None, root: str, topic: str = DEFAULT_TOPIC,
                  starting: str = "earliest", available_now: bool = True,
                  processing_time: str | None = None, max_files_per_trigger: int | None = None,
-                 table_name: str | None = None):
+                 table_name: str | None = None, source: DataFrame | None = None):
     """Start the topic-to-table stream; returns the ``StreamingQuery``.
 
+    ``source`` is any stream of records in the topic envelope, such as a Kafka
+    source with its own start offsets; without it the folder ``topic_dir`` is read.
+    ``table_name`` names a catalog table that holds what the ingest wrote.
+
     ``available_now`` processes what is present and stops (bounded runs);
     otherwise the query runs until stopped, on ``processing_time`` if given.
     """
@@ -191,12 +198,15 @@ def start_ingest(spark: SparkSession, topic_dir: str, root: str, topic: str = DE
     _ensure_folder(spark, paths.quarantine, QUARANTINE_SCHEMA)
     if table_name:
         create_table(spark, table_name, paths.table)
-    start = _start_filter(spark, paths, topic_dir, topic, starting)
-    stream = read_topic_stream(spark, topic_dir, max_files_per_trigger).where(F.col("topic") == topic)
+    start = None
+    if source is None:
+        start = _start_filter(spark, paths, topic_dir, topic, starting)
+        source = read_topic_stream(spark, topic_dir, max_files_per_trigger)
+    stream = source.where(F.col("topic") == topic)
     # Live delivery counts per micro-batch, reported in each query progress.
     stream = stream.observe("delivered", F.count(F.lit(1)).alias("records"),
                             F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"))
-    writer = (stream.writeStream.foreachBatch(make_batch_writer(spark, paths, topic, start))
+    writer = (stream.writeStream.foreachBatch(make_batch_writer(spark, paths, topic, start, table_name))
               .option("checkpointLocation", paths.checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -205,7 +215,7 @@ def start_ingest(spark: SparkSession, topic_dir: str, root: str, topic: str = DE
     return writer.start()
 
 
-def run_ingest(spark: SparkSession, topic_dir: str, root: str, progress: list | None = None,
+def run_ingest(spark: SparkSession, topic_dir: str | None, root: str, progress: list | None = None,
                **kwargs) -> IngestPaths:
     """Run the ingest until the topic is drained, then stop; the query's
     progress reports are appended to ``progress`` when given."""
@@ -215,8 +225,6 @@ def run_ingest(spark: SparkSession, topic_dir: str, root: str, progress: list |
         raise q.exception()
     if progress is not None:
         progress.extend(q.recentProgress)
-    if kwargs.get("table_name"):
-        spark.catalog.refreshTable(kwargs["table_name"])
     return IngestPaths(root)
 
 

@@ -47,6 +47,16 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
     it cannot reread.
     """
     ensure_checkpoint_dir(spark)
+    # Used by several jobs below; without this each would parse and aggregate the batch again.
+    updates = updates.persist()
+    try:
+        _merge(spark, path, updates, keys, part, pick)
+    finally:
+        updates.unpersist()
+
+
+def _merge(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+           part: str, pick: Column | None) -> None:
     parts = [r[0] for r in updates.select(part).distinct().collect()]
     if not parts:
         return

@@ -107,6 +107,11 @@ def test_results_keep_null_columns(spark):
     assert [r["row"] for r in QJ.run_sql_texts(spark, keyed, spark.range(1)).collect()] == ['{"a":1,"b":null}']
 
 
+def test_empty_result_is_reported(spark):
+    keyed = spark.createDataFrame([(1, "SELECT 1 AS a WHERE false")], "request_id bigint, sql string")
+    assert [(r["request_id"], r["row"], r["error"]) for r in QJ.run_sql_texts(spark, keyed, spark.range(1)).collect()] == [(1, None, None)]
+
+
 def test_check_never_runs_the_text(spark):
     spark.range(3).createOrReplaceTempView("keep_me")
     req = spark.createDataFrame([(1, "DROP VIEW keep_me")], "request_id bigint, sql_text string")

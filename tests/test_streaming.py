@@ -103,3 +103,17 @@ def test_stateful_streams(spark):
     write_segment(spark, topic, [("weather", 0, 9, record("A", BASE - 86400, temp=-5.0))])
     current = ST.run_current_conditions(spark, topic, os.path.join(run, "c")).collect()
     assert [(r["location_name"], r["temp_c"], r["offset"]) for r in current] == [("A", 20.0, 4)]
+
+
+def test_named_table_holds_what_the_ingest_wrote(spark):
+    run = tempfile.mkdtemp(prefix="named-test-")
+    topic, root = os.path.join(run, "topic"), os.path.join(run, "out")
+    spark.sql("DROP TABLE IF EXISTS ingested_weather")
+    for offset in (1, 2):
+        write_segment(spark, topic, [("weather", 0, offset, record("A", BASE + offset))])
+        source = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(topic)
+        paths = ING.run_ingest(spark, None, root, table_name="ingested_weather", source=source)
+        rows = spark.table("ingested_weather").select("offset", "location_name", "batch_id").collect()
+        assert sorted(r["offset"] for r in rows) == list(range(1, offset + 1))
+    assert spark.table("ingested_weather").count() == ING.read_table(spark, paths).count()
+    spark.sql("DROP TABLE ingested_weather")
