@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obslake.functions.text import DEFAULT_BASE_URL
 from obslake.operators import replies as RP
 from obslake.session import ensure_checkpoint_dir, new_run_dir
 from obslake.sources import provider as PV
-from obslake.sources.tables import observations, read_table, table_path
+from obslake.sources.tables import observations, read_table, table_path, was_written
 from obslake.sources.topic import header, publish
 
 
@@ -83,24 +85,32 @@ def fetch_observations(spark: SparkSession, tables_dir: str, transport: PV.Trans
     return PV.fetch_observations(reqs, transport, requests_per_second)
 
 
+def first_start(spark: SparkSession, folder: str) -> float:
+    """When polling first started: kept in ``folder``, so that rounds keep their numbers."""
+    if not was_written(spark, folder):
+        now = spark.createDataFrame([(time.time(),)], "started double")
+        now.coalesce(1).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder).first()["started"]
+
+
 def start_polling(spark: SparkSession, tables_dir: str, transport: str, out_dir: str,
                   transport_arg: str | None = None, interval_s: float = 10.0, slices: int = 4,
                   rounds: int | None = None, topic: str = "weather",
-                  requests_per_second: float | None = None):
+                  requests_per_second: float | None = None, base_url: str = DEFAULT_BASE_URL):
     """Poll every enabled place round after round and feed the topic folder.
 
     ``transport`` names a ``module:callable`` importable in executors (with
     ``transport_arg``, the callable is a factory taking it).  A round starts
-    every ``interval_s``; ``requests_per_second`` caps the total request rate,
-    each of the ``slices`` keeping to its share.  Each micro-batch
+    every ``interval_s``, counted from the first start, also after a restart;
+    ``requests_per_second`` caps the total request rate, of which each slice of
+    each round that is due gets an equal share.  Each micro-batch
     of replies is checked, flattened, stamped and published; failures go to
     quarantine.  Returns the ``StreamingQuery``.
     """
-    import time
-
     spark.dataSource.register(PV.poll_source_class())
     opts = {"places": table_path(tables_dir, "places"), "transport": transport,
-            "interval_s": str(interval_s), "slices": str(slices), "origin": str(time.time())}
+            "interval_s": str(interval_s), "slices": str(slices), "base_url": base_url,
+            "origin": str(first_start(spark, os.path.join(out_dir, "first_start")))}
     if transport_arg is not None:
         opts["transport_arg"] = transport_arg
     if rounds is not None:

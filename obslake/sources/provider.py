@@ -21,11 +21,14 @@ import importlib
 import re
 import time
 from collections.abc import Callable, Iterator
+from urllib.parse import quote_plus
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from obslake.functions.text import DEFAULT_BASE_URL
+
 Transport = Callable[[pd.DataFrame], pd.DataFrame]
 
 REPLY_SCHEMA = T.StructType([
@@ -122,8 +125,8 @@ def poll_source_class():
     from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
     class RoundSlice(InputPartition):
-        def __init__(self, round_no: int, slice_no: int):
-            self.round_no, self.slice_no = round_no, slice_no
+        def __init__(self, round_no: int, slice_no: int, rate: float | None):
+            self.round_no, self.slice_no, self.rate = round_no, slice_no, rate
 
     class PollReader(DataSourceStreamReader):
         def __init__(self, options: dict):
@@ -134,8 +137,8 @@ def poll_source_class():
             self.slices = int(options.get("slices", "4"))
             self.origin = float(options.get("origin", "0"))
             self.rounds = int(options["rounds"]) if "rounds" in options else None
-            rps = float(options["requests_per_second"]) if "requests_per_second" in options else None
-            self.per_slice_rate = rps / self.slices if rps else None
+            self.rate = float(options["requests_per_second"]) if "requests_per_second" in options else None
+            self.base = options.get("base_url", DEFAULT_BASE_URL).rstrip("/")
 
         def initialOffset(self) -> dict:
             return {"round": 0}
@@ -145,28 +148,27 @@ def poll_source_class():
             return {"round": n if self.rounds is None else min(n, self.rounds)}
 
         def partitions(self, start: dict, end: dict):
-            return [RoundSlice(r, s) for r in range(start["round"], end["round"]) for s in range(self.slices)]
+            # Overdue rounds run side by side, so all their slices share the total rate.
+            slices = [(r, s) for r in range(start["round"], end["round"]) for s in range(self.slices)]
+            share = self.rate / len(slices) if self.rate and slices else None
+            return [RoundSlice(r, s, share) for r, s in slices]
 
         def read(self, partition: RoundSlice):
             import pyarrow.parquet as pq
 
             table = pq.read_table(self.places, columns=["place_id", "query", "enabled"]).to_pandas()
             enabled = table["enabled"].fillna(False).astype(bool)
-            mine = table[enabled & table["query"].notna()]
+            mine = table[enabled & table["query"].fillna("").str.strip().ne("")]
             mine = mine[mine["place_id"] % self.slices == partition.slice_no]
             if mine.empty:
-                return iter(())
-            from obslake.functions.text import DEFAULT_BASE_URL
-            from urllib.parse import quote_plus
-
-            reqs = mine.assign(url=[f"{DEFAULT_BASE_URL}/v1/current.json?q={quote_plus(q.strip(), safe='-_.~')}"
+                return
+            reqs = mine.assign(url=[f"{self.base}/v1/current.json?q={quote_plus(q.strip(), safe='-_.~')}"
                                     "&aqi=yes" for q in mine["query"]], round=partition.round_no)
             transport = resolve(self.transport)
             if self.transport_arg is not None:
                 transport = transport(self.transport_arg)
-            batches = _fetch_batches(transport, self.per_slice_rate, 32)(iter([reqs]))
-            out = pd.concat(list(batches), ignore_index=True)
-            return iter([_plain_row(r) for r in out.itertuples(index=False, name=None)])
+            for replies in _fetch_batches(transport, partition.rate, 32)(iter([reqs])):
+                yield from map(_plain_row, replies.itertuples(index=False, name=None))
 
     class PollSource(DataSource):
         @classmethod

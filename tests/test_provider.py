@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import pandas as pd
 import pytest
 
 from obslake.operators.replies import request_urls
 from obslake.plans import topic as TJ
-from obslake.sources.provider import fetch_observations
+from obslake.plans.replies import first_start
+from obslake.sources.provider import fetch_observations, poll_source_class
 
 from table_compare import tables_dir
 
@@ -44,3 +48,26 @@ def test_stream_dedup_keeps_one_row_per_reading(spark, scale):
     good = TJ.ingest_topic_to_table(spark, folder).dropna(subset=keys[:3])
     want = {tuple(r) for r in good.select(*keys).distinct().collect()}
     assert {tuple(r) for r in got.select(*keys).collect()} == want
+
+
+def echo_transport(requests: pd.DataFrame) -> pd.DataFrame:
+    """A made-up transport: the body is the requested URL."""
+    return pd.DataFrame({"status": 200, "body": requests["url"], "error": None, "elapsed_ms": 1})
+
+
+def test_polling_shares_one_rate_and_skips_blank_queries():
+    places = os.path.join(tempfile.mkdtemp(prefix="poll-test-"), "places.parquet")
+    pd.DataFrame({"place_id": [1, 2, 3, 4], "query": ["Oslo ", "  ", None, "Rome"],
+                  "enabled": [True, True, True, False]}).to_parquet(places)
+    options = {"places": places, "transport": f"{__name__}:echo_transport", "slices": "4",
+               "requests_per_second": "1000", "base_url": "https://weather.example/"}
+    reader = poll_source_class()(options).streamReader(None)
+    parts = reader.partitions({"round": 0}, {"round": 5})
+    assert len(parts) == 20 and abs(sum(p.rate for p in parts) - 1000) < 1e-6
+    replies = [row for p in parts[:4] for row in reader.read(p)]
+    assert [(r[0], r[4]) for r in replies] == [(1, "https://weather.example/v1/current.json?q=Oslo&aqi=yes")]
+
+
+def test_first_start_is_kept(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="poll-test-"), "first_start")
+    assert first_start(spark, folder) == first_start(spark, folder)
