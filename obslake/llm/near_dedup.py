@@ -3,9 +3,10 @@
 A text is the weighted set of its five-word shingles, by count and rarity (TF-IDF).  Improved
 consistent weighted sampling draws from such a set so that two texts draw the same with the
 probability of their weighted Jaccard similarity.  Texts that agree in a band of three draws are
-candidates; each is compared in full with one text for each of its bands, chosen at random but
-alike for all, so a large group never makes all pairs.  Links that hold join texts to classes.
-Equal texts are one text throughout, however many there are.
+candidates; each is first compared in full with one text for each of its bands, chosen at random
+but alike for all, which joins most groups to classes.  Where a band still has several classes,
+its texts are compared across them inside tasks, the most typical text first, until one class is
+left or all pairs are judged.  Equal texts are one text throughout, however many there are.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ BANDS, ROWS = 10, 3
 #: shares its counter with others, which bounds how rare it can seem, alike at every size.
 COUNTERS = 1 << 18
 _BLOCK = 1 << 14
+#: Texts and bytes of text for each block of a band that is compared inside a task.
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 4 << 20
 
 
 def _draws() -> tuple[np.ndarray, ...]:
@@ -89,8 +92,8 @@ def count_documents(documents: DataFrame) -> np.ndarray:
     return np.log1p(n / counts).astype(np.float32)
 
 
-def sample_bands(text: np.ndarray, name: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
-    """Band keys of ``n`` texts (rows), zero for texts without shingles."""
+def sample_bands(text: np.ndarray, name: np.ndarray, weight: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys of ``n`` texts (rows), zero for texts without shingles; and 16 bits of each draw."""
     drawn = np.full((n, len(_KEYS)), np.uint64(0))
     log = np.log(weight, dtype=np.float32)
     begin = np.flatnonzero(np.diff(text, prepend=-1))
@@ -108,7 +111,8 @@ def sample_bands(text: np.ndarray, name: np.ndarray, weight: np.ndarray, n: int)
     bands = drawn[:, ::ROWS]
     for r in range(1, ROWS):
         bands = pair(bands, drawn[:, r::ROWS])
-    return np.where(np.isin(np.arange(n), text[begin])[:, None], pair(bands, np.arange(BANDS, dtype=np.uint64)[None, :]), np.uint64(0))
+    bands = np.where(np.isin(np.arange(n), text[begin])[:, None], pair(bands, np.arange(BANDS, dtype=np.uint64)[None, :]), np.uint64(0))
+    return bands, drawn.astype(np.uint16)
 
 
 def text_name(text: Column) -> Column:
@@ -144,6 +148,62 @@ def _compare(rarity: np.ndarray):
     return similarity
 
 
+def join_classes(texts: pa.ChunkedArray, draws: np.ndarray, classes: np.ndarray, rarity: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links between the classes of ``texts``: enough to join all that have texts of similarity
+    ``least`` or more.  Texts are compared in full if about as many of their draws agree."""
+    n, classes, links, sets = len(classes), classes.copy(), [], None
+    typical = np.zeros(n, np.int64)
+    for draw in draws.T:
+        _, of, count = np.unique(draw, return_inverse=True, return_counts=True)
+        typical += count[of]
+    # Four standard deviations below what texts of the least similarity have in common.
+    enough = int(least * draws.shape[1] - 4 * np.sqrt(draws.shape[1] * least * (1 - least)))
+    left = np.ones(n, bool)
+    for k in np.argsort(-typical, kind="stable"):
+        left[k] = False
+        others = np.flatnonzero(left & (classes != classes[k]))
+        others = others[(draws[others] == draws[k]).sum(1) >= enough]
+        if not len(others):
+            continue
+        if sets is None:
+            text, name, count, _ = shingles(texts)
+            weight = count * rarity[name % np.uint64(COUNTERS)]
+            sets = np.unique(name, return_inverse=True)[1], weight, np.searchsorted(text, np.arange(n + 1)), np.bincount(text, weight, minlength=n)
+            own = np.zeros(len(name), weight.dtype)
+        name, weight, bounds, total = sets
+        mine = slice(bounds[k], bounds[k + 1])
+        own[name[mine]] = weight[mine]
+        size = np.diff(bounds)[others]
+        begin = np.cumsum(size) - size
+        at = np.arange(int(size.sum())) + np.repeat(bounds[others] - begin, size)
+        common = np.add.reduceat(np.minimum(weight[at], own[name[at]]), begin, dtype=np.float64)
+        own[name[mine]] = 0
+        found = np.unique(classes[others[common >= least * (total[others] + total[k] - common)]])
+        links += [(int(x), int(classes[k])) for x in found]
+        classes[np.isin(classes, found)] = classes[k]
+    return links
+
+
+def _open_bands(bands: DataFrame, classes: DataFrame) -> DataFrame:
+    """``unit``, ``text_name`` and ``class`` for all texts to compare: any two texts of a band that
+    are in different classes share a unit.
+
+    The largest class of a band and the rest are dealt to blocks; a unit is a block of the rest
+    with another block, so its size is bounded and texts of the largest class never meet.
+    """
+    bands = bands.join(classes, "text_name", "left").withColumn("class", F.coalesce("class", "text_name"))
+    sizes = bands.groupBy("band", "class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    sizes = sizes.groupBy("band").agg(F.max(F.struct("n", "size", "class")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    # Of two texts, each has met the other already.
+    sizes = sizes.where("n > 2 AND n > main.n")
+    blocks = lambda n, size: F.expr(f"1 + ({n}) div {BLOCK_TEXTS} + ({size}) div {BLOCK_BYTES}")
+    sizes = sizes.select("band", F.col("main.class").alias("main"), blocks("main.n", "main.size").alias("m"), blocks("n - main.n", "size - main.size").alias("r"))
+    dealt = bands.join(sizes, "band").withColumn("block", F.expr("if(class = main, pmod(xxhash64(text_name), m), m + pmod(xxhash64(text_name), r))"))
+    others = F.expr("if(class = main, sequence(m, m + r - 1), sequence(0L, m + r - 1))")
+    dealt = dealt.select("band", "text_name", "class", "block", F.explode(others).alias("other"))
+    return dealt.select(F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("unit"), "text_name", "class")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``class``, the smallest node that links ``a`` - ``b`` lead to.
 
@@ -181,13 +241,41 @@ def near_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
             at = 0
             for (t,) in slices(batch["text"]):
                 text, name, count, whole = shingles(t)
-                bands = sample_bands(text, name, count * rarity[name % np.uint64(COUNTERS)], len(t)).view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(t) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel()))
-                yield pa.record_batch({"row": batch["row"].slice(at, len(t)), "doc_id": batch["doc_id"].slice(at, len(t)), "text_name": pa.array(whole.view(np.int64)), "bands": lists})
+                bands, draws = sample_bands(text, name, count * rarity[name % np.uint64(COUNTERS)], len(t))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(t) + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel()))
+                size = pc.cast(pc.binary_length(t), pa.int64()).combine_chunks()
+                yield pa.record_batch({"row": batch["row"].slice(at, len(t)), "doc_id": batch["doc_id"].slice(at, len(t)), "text_name": pa.array(whole.view(np.int64)), "size": size, "bands": lists, "draws": pa.array([d.tobytes() for d in draws], pa.binary())})
                 at += len(t)
 
-    signed = texts.mapInArrow(sign, "row long, doc_id long, text_name long, bands array<long>").checkpoint()
-    bands = signed.where("text_name <> 0").groupBy("text_name").agg(F.first("bands").alias("bands")).select("text_name", F.explode("bands").alias("band"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Units come whole and one after another; the last of a batch can go on in the next."""
+        kept: list[pa.RecordBatch] = []
+
+        def links(rows: pa.Table) -> Iterator[tuple[int, int]]:
+            unit = rows["unit"].to_numpy()
+            cuts = [0, *(np.flatnonzero(unit[1:] != unit[:-1]) + 1), len(unit)]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                part = rows.slice(a, b - a)
+                draws = np.frombuffer(b"".join(part["draws"].to_pylist()), np.uint16).reshape(b - a, -1)
+                yield from join_classes(part["text"], draws, part["class"].to_numpy(), rarity, least)
+
+        def batch_of(found: list[tuple[int, int]]) -> pa.RecordBatch:
+            return pa.record_batch({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            unit = batch["unit"].to_numpy()
+            last = int(np.flatnonzero(unit != unit[-1])[-1]) + 1 if unit[0] != unit[-1] else 0
+            if last or (kept and kept[0]["unit"][0].as_py() != unit[0]):
+                yield batch_of(list(links(pa.Table.from_batches([*kept, batch.slice(0, last)]))))
+                kept = []
+            kept.append(batch.slice(last))
+        if kept:
+            yield batch_of(list(links(pa.Table.from_batches(kept))))
+
+    signed = texts.mapInArrow(sign, "row long, doc_id long, text_name long, size long, bands array<long>, draws binary").checkpoint()
+    bands = signed.where("text_name <> 0").groupBy("text_name").agg(F.first("bands").alias("bands"), F.first("size").alias("size")).select("text_name", "size", F.explode("bands").alias("band"))
     # Another text of the band for each band, so that no text is judged by one comparison alone.
     order = F.xxhash64("band", "text_name")
     met = bands.groupBy("band").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -197,11 +285,17 @@ def near_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("text_name")).distinct()
-    chosen = signed.join(ends, "text_name").groupBy("text_name").agg(F.min("row").alias("row"))
-    named = texts.select("row", "text").join(chosen, "row").dropDuplicates(["text_name"]).select("text_name", "text")
-    left, right = named.toDF("a", "text_a"), named.toDF("b", "text_b")
+    chosen = signed.join(ends, "text_name").groupBy("text_name").agg(F.min("row").alias("row"), F.first("draws").alias("draws"))
+    named = texts.select("row", "text").join(chosen, "row").dropDuplicates(["text_name"]).select("text_name", "text", "draws").checkpoint()
+    left, right = (named.select("text_name", "text").toDF(x, f"text_{x}") for x in "ab")
     alike = pairs.join(left, "a").join(right, "b").where(_compare(rarity)("text_a", "text_b") >= least).select("a", "b")
-    classes = components(alike).withColumnRenamed("node", "text_name")
+    classes = components(alike).withColumnRenamed("node", "text_name").checkpoint()
+
+    rest = _open_bands(bands.join(met.where("n > 2").select("band"), "band"), classes).join(named, "text_name")
+    joined = rest.repartition("unit").sortWithinPartitions("unit").select("unit", "class", "draws", "text").mapInArrow(compare, "a long, b long")
+    joined = components(joined).toDF("class", "joined")
+    classes = ends.join(classes, "text_name", "left").withColumn("class", F.coalesce("class", "text_name"))
+    classes = classes.join(joined, "class", "left").select("text_name", F.coalesce("joined", "class").alias("class"))
     return signed.select("doc_id", "text_name").join(classes, "text_name", "left").select("doc_id", "text_name", F.coalesce("class", "text_name").alias("class"))
 
 

@@ -7,7 +7,9 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from obslake.llm import near_dedup
 from obslake.llm.near_dedup import class_ids, components, keep_one_of_each, near_classes, sample_bands, shingles
 
 SCHEMA = "doc_id long, text string, class string"
@@ -46,6 +48,24 @@ def test_groups(spark):
     assert {x.doc_id: x.text for x in kept} == {i: t for i, t, _ in rows if i in first.values()}
 
 
+@pytest.mark.parametrize("block", [1000, 60])
+def test_copies_edited_apart_join_through_their_original(spark, block, monkeypatch):
+    """Made-up texts: each copy is like the original, but too little like the other copies."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", block)
+    r = random.Random(6)
+    original = [f"w{r.randint(0, 5000)}" for _ in range(300)]
+    rows = [(0, " ".join(original), None)]
+    for i in range(1, 300):
+        words = list(original)
+        for k in range(2):
+            words[r.randrange(k * 150 + 5, k * 150 + 145)] = f"new{i}_{k}"
+        rows.append((i, " ".join(words), None))
+    rows += [(1000 + i, " ".join(f"x{r.randint(0, 5000)}" for _ in range(300)), None) for i in range(700)]
+    got = dict(class_ids(near_classes(spark.createDataFrame(rows, SCHEMA))).collect())
+    apart = sum(got[i] != 0 for i in range(300))
+    assert apart <= 3 and all(got[i] == i for i in range(1000, 1700)), apart
+
+
 def test_draws_agree_as_often_as_sets_are_alike():
     r = np.random.default_rng(1)
     base = [f"w{k}" for k in range(200)]
@@ -55,7 +75,7 @@ def test_draws_agree_as_often_as_sets_are_alike():
         order = [f"{k}_{w}" for w in base]
         texts += [" ".join(order), " ".join([*order[:170], *(f"{k}_{w}" for w in near[170:])])]
     text, name, count, _ = shingles(pa.chunked_array([texts]))
-    bands = sample_bands(text, name, count * 3.0, len(texts))
+    bands, _ = sample_bands(text, name, count * 3.0, len(texts))
     alike = 166 / (2 * 196 - 166)
     assert abs((bands[::2] == bands[1::2]).mean() - alike**3) < 0.03, r
 
