@@ -1,9 +1,8 @@
 """Find documents that contain passages of a benchmark, by spaced seeds.
 
 A seed is the hash of some of the words in a short window; a fixed mask says which words
-count, so a replaced word at an ignored place does not hide a match.  Benchmark items have
-seeds at every word, documents at every fourth: any common stretch of 13 words still holds a
-whole seed window.  Around each hit the item and the document are laid side by side, and
+count, so a replaced word at an ignored place does not hide a match.  Items and documents have
+seeds at every word.  Around each hit the item and the document are laid side by side, and
 enough of the words must agree.
 """
 
@@ -11,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: Words that count in each mask; both span ten words.
-MASKS = ((0, 1, 3, 4, 7, 9), (0, 2, 3, 6, 8, 9))
-SPAN = 10
-STRIDE = 4
+#: Words that count in each mask.  Wherever a fifth of 13 to 20 words is replaced, at least one
+#: mask fits somewhere on words that are left.
+MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 8, 9), (0, 5, 8, 9, 10, 11))
+SHORTEST = 13
 #: Bytes of benchmark seeds up to which every executor gets a copy.
 BROADCAST_BYTES = 64 << 20
 _SEED_BYTES = 40
@@ -25,11 +24,12 @@ def words(text: str) -> Column:
     return F.expr(rf"filter(split(lower({text}), r'[^\p{{L}}\p{{N}}]+'), w -> w != '')")
 
 
-def _seeds(frame: DataFrame, keep: list[str], stride: int) -> DataFrame:
+def _seeds(frame: DataFrame, keep: list[str]) -> DataFrame:
     one = lambda m, mask: f"struct(p AS place, xxhash64({m}, {', '.join(f'w[p + {k}]' for k in mask)}) AS seed)"
-    every = ", ".join(one(m, mask) for m, mask in enumerate(MASKS))
-    rows = frame.select(*keep, F.expr("transform(words, x -> xxhash64(x))").alias("w")).where(F.size("w") >= SPAN)
-    return rows.select(*keep, F.expr(f"inline(flatten(transform(sequence(0, size(w) - {SPAN}, {stride}), p -> array({every}))))"))
+    places = lambda mask: f"slice(sequence(0, size(w)), 1, greatest(0, size(w) - {mask[-1]}))"
+    every = ", ".join(f"transform({places(mask)}, p -> {one(m, mask)})" for m, mask in enumerate(MASKS))
+    rows = frame.select(*keep, F.expr("transform(words, x -> xxhash64(x))").alias("w"))
+    return rows.select(*keep, F.expr(f"inline(concat({every}))"))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: int = 20, agree: float = 0.8) -> DataFrame:
@@ -39,12 +39,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: int = 20, ag
     words in a row, or in the whole item if that is shorter; at least the share ``agree`` must.
     Items below 13 words are too short to tell.  Null texts match nothing; repeated rows count once.
     """
-    items = benchmark.select("item_id", words("text").alias("words")).where(F.size("words") >= SPAN + STRIDE - 1).distinct()
-    seeds = _seeds(items, ["item_id"], 1).withColumnRenamed("place", "item_place").distinct()
+    items = benchmark.select("item_id", words("text").alias("words")).where(F.size("words") >= SHORTEST).distinct()
+    seeds = _seeds(items, ["item_id"]).withColumnRenamed("place", "item_place").distinct()
     if seeds.count() * _SEED_BYTES <= BROADCAST_BYTES:
         seeds = F.broadcast(seeds)
     texts = documents.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
-    hits = _seeds(texts.select("row", words("text").alias("words")), ["row"], STRIDE).join(seeds, "seed")
+    hits = _seeds(texts.select("row", words("text").alias("words")), ["row"]).join(seeds, "seed")
     hits = hits.select("row", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
     hits = hits.join(items.withColumnRenamed("words", "item"), "item_id")
     by_document = hits.groupBy("row").agg(F.collect_list(F.struct("item_id", "shift", "item")).alias("hits"))

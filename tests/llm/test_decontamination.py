@@ -36,6 +36,20 @@ def test_planted_passages(spark, limit, monkeypatch):
     assert {(x.doc_id, x.item_id) for x in got} == want | {(None, 0)} and len(got) == len(want) + 1
 
 
+def test_short_passages_with_all_permitted_words_replaced(spark):
+    """Made-up items of 13 to 20 words, each in one document with a fifth of its words replaced."""
+    r = random.Random(3)
+    text = lambda n: [f"w{r.randint(0, 3000)}" for _ in range(n)]
+    items, rows = [(i, text(13 + i % 8)) for i in range(400)], []
+    for i, item in items:
+        part = list(item)
+        for k in r.sample(range(len(part)), len(part) // 5):
+            part[k] = "other"
+        rows.append((i, " ".join([*text(r.randint(0, 60)), *part, *text(r.randint(0, 60))])))
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string"))
+    assert sorted((x.doc_id, x.item_id) for x in found.collect()) == [(i, i) for i in range(400)]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(docs, items).collect() == []
