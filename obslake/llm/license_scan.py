@@ -20,7 +20,7 @@ from obslake.llm.names import pair, slices, text_bytes, word_names, word_spans
 #: Usual wordings by which texts state their licence.
 NOTICES = {
     "apache": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."],
-    "bsd": ["Released under the BSD 3-Clause License.", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+    "bsd": ["Released under the BSD 3-Clause License.", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -38,8 +38,10 @@ _FOLD[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 
 def windows_of(column: pa.ChunkedArray):
-    """Words and word pairs of all texts, cut into windows: whole paragraphs, or stretches of 40
-    words that overlap by half in longer ones.  Paragraphs end at line breaks."""
+    """Words and word pairs of all texts, cut into windows: whole lines, or stretches of 40 words
+    that overlap by half in longer ones; then the same for paragraphs of several lines, which end
+    at lines without words.  Also the text of each window and the bounds of lines in words, with
+    the first line of each text."""
     data, bounds = text_bytes(column)
     edges = np.union1d(bounds, np.flatnonzero(data == 10) + 1)
     folded = _FOLD[data]
@@ -47,13 +49,21 @@ def windows_of(column: pa.ChunkedArray):
     names = word_names(folded, starts, ends)
     pairs = np.zeros(len(names), np.uint64)
     pairs[:-1] = pair(names[:-1], names[1:])
-    size = np.diff(words)
+    line_text = np.searchsorted(bounds, edges[:-1], "right") - 1
+    some = np.flatnonzero(np.diff(words))
+    new = np.ones(len(some), bool)
+    new[1:] = (np.diff(some) > 1) | (np.diff(line_text[some]) > 0)
+    begin = np.flatnonzero(new)
+    end = np.r_[begin[1:], len(some)][: len(begin)] - 1
+    several = end > begin
+    begin, end = some[begin[several]], some[end[several]]
+    from_word, to_word = np.r_[words[:-1], words[begin]], np.r_[words[1:], words[end + 1]]
+    size = to_word - from_word
     count = np.where(size > 0, 1 + np.maximum(0, -(-(size - _WINDOW) // _STEP)), 0)
     of = np.repeat(np.arange(len(size)), count)
-    first = words[:-1][of] + _STEP * (np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count))
-    last = np.minimum(first + _WINDOW, words[1:][of])
-    text = np.searchsorted(bounds, edges[:-1][of], "right") - 1
-    return names, pairs, first, last, text, of - np.searchsorted(edges, bounds[text])
+    first = from_word[of] + _STEP * (np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count))
+    last = np.minimum(first + _WINDOW, to_word[of])
+    return names, pairs, first, last, np.r_[line_text, line_text[begin]][of], (words, np.searchsorted(edges, bounds))
 
 
 @dataclass
@@ -75,15 +85,24 @@ class Model:
         return (total[last] - total[first] + both[last - 1] - both[first]) / np.sqrt(2 * n - 1)
 
     def find(self, column: pa.ChunkedArray) -> list[list[dict]]:
-        names, pairs, first, last, text, paragraph = windows_of(column)
+        names, pairs, first, last, text, (words, first_line) = windows_of(column)
         out: list[dict] = [{} for _ in range(len(column))]
+        places: list[list] = [[] for _ in range(len(column))]
         p = softmax(self.scores(names, pairs, first, last)) if len(first) else np.zeros((0, len(self.families) + 1))
         best = p[:, :-1].argmax(1)
         for k in np.flatnonzero(p[np.arange(len(p)), best] >= self.least):
             here = pairs[first[k] : last[k] - 1]
-            alike = max(float(np.isin(x, here).mean()) for x in self.notices[best[k]])
-            key = (int(paragraph[k]), self.families[best[k]])
-            if alike >= 0.6 and alike >= out[text[k]].get(key, {"likeness": 0})["likeness"]:
+            alike, notice = max((float(np.isin(x, here).mean()), i) for i, x in enumerate(self.notices[best[k]]))
+            if alike < 0.6:
+                continue
+            shared = first[k] + np.flatnonzero(np.isin(here, self.notices[best[k]][notice]))
+            lines, n = np.unique(np.searchsorted(words, shared, "right") - 1, return_counts=True)
+            key = (int(lines[n.argmax()] - first_line[text[k]]), self.families[best[k]])
+            # Windows overlap: the same words of a notice count once, at the line first found.
+            same = [x for *place, x in places[text[k]] if place[0] == (best[k], notice) and place[1] <= shared[-1] and shared[0] <= place[2]]
+            key = same[0] if same else key
+            places[text[k]].append(((best[k], notice), shared[0], shared[-1], key))
+            if alike >= out[text[k]].get(key, {"likeness": 0})["likeness"]:
                 out[text[k]][key] = {"paragraph": key[0], "family": key[1], "probability": float(p[k, best[k]]), "likeness": alike}
         return [list(x.values()) for x in out]
 
@@ -140,7 +159,7 @@ def sample_ordinary(documents: DataFrame, rows: int = 1000) -> list[str]:
 
 
 def license_notices(text: Column, model: Model) -> Column:
-    """The licence notices in a text: number of the paragraph from 0, family, probability and
+    """The licence notices in a text: number from 0 of the line that has most of it, family, probability and
     the share of a known notice's word pairs that it has.  A null text has none."""
 
     @F.arrow_udf(FOUND)
