@@ -32,14 +32,25 @@ def _seeds(frame: DataFrame, keep: list[str]) -> DataFrame:
     return rows.select(*keep, F.expr(f"inline(concat({every}))"))
 
 
+def _whole_items(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Items that a document has word for word, found by the hash of all their words."""
+    items = items.select("item_id", F.size("words").alias("n"), F.xxhash64("words").alias("name"))
+    lengths = sorted(r.n for r in items.select("n").distinct().collect())
+    places = lambda n: f"slice(sequence(1, size(words) + 1), 1, greatest(0, size(words) - {n - 1}))"
+    windows = ", ".join(f"transform({places(n)}, p -> struct({n} AS n, xxhash64(slice(words, p, {n})) AS name))" for n in lengths)
+    found = texts.select("doc_id", words("text").alias("words")).select("doc_id", F.expr(f"inline(array_distinct(concat({windows or 'array(struct(0 AS n, 0L AS name))'})))"))
+    return found.join(items, ["n", "name"]).select("doc_id", "item_id", F.col("n").alias("matched_words"))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: int = 20, agree: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item of which it has a passage.
 
     Returns ``doc_id``, ``item_id`` and ``matched_words``, the most that agree in ``overlap``
     words in a row, or in the whole item if that is shorter; at least the share ``agree`` must.
-    Items below 13 words are too short to tell.  Null texts match nothing; repeated rows count once.
+    Items below 13 words count only word for word.  Null texts match nothing; repeated rows count once.
     """
-    items = benchmark.select("item_id", words("text").alias("words")).where(F.size("words") >= SHORTEST).distinct()
+    items = benchmark.select("item_id", words("text").alias("words")).where(F.size("words") > 0).distinct()
+    short, items = items.where(F.size("words") < SHORTEST), items.where(F.size("words") >= SHORTEST)
     seeds = _seeds(items, ["item_id"]).withColumnRenamed("place", "item_place").distinct()
     if seeds.count() * _SEED_BYTES <= BROADCAST_BYTES:
         seeds = F.broadcast(seeds)
@@ -54,5 +65,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: int = 20, ag
     found = found.withColumn("same", F.expr("transform(item, (x, i) -> int(i + shift >= 0 AND x <=> get(words, i + shift)))"))
     found = found.withColumn("n", F.least(F.lit(overlap), F.size("item")))
     best = F.expr("array_max(transform(sequence(0, size(same) - n), i -> aggregate(slice(same, i + 1, n), 0, (a, x) -> a + x)))")
-    found = found.withColumn("matched_words", best).where(F.col("matched_words") >= F.lit(agree) * F.col("n"))
+    found = found.withColumn("matched_words", best).where(F.col("matched_words") >= F.lit(agree) * F.col("n")).select("doc_id", "item_id", "matched_words")
+    if not short.isEmpty():
+        found = found.unionByName(_whole_items(texts, short))
     return found.groupBy("doc_id", "item_id").agg(F.max("matched_words").cast("long").alias("matched_words"))

@@ -50,6 +50,14 @@ def test_short_passages_with_all_permitted_words_replaced(spark):
     assert sorted((x.doc_id, x.item_id) for x in found.collect()) == [(i, i) for i in range(400)]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    """Made-up questions of 3 to 12 words."""
+    items = [(n, " ".join(f"q{n}x{k}" for k in range(n))) for n in range(3, 13)]
+    rows = [(n, f"Some words, {text.upper()}? And more.") for n, text in items] + [(50, items[4][1]), (51, items[4][1][:-2]), (52, "one"), (53, None)]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {tuple(x) for x in found} == {(n, n, n) for n, _ in items} | {(50, 7, 7)}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(docs, items).collect() == []
