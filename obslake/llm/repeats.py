@@ -31,6 +31,8 @@ MESSAGE = "to int, pack int, a binary, b binary, c binary"
 RESULT = "doc_id long, n_items long, n_removed long, n_spans long, kept binary"
 _ARROW = pa.schema([("to", pa.int32()), ("pack", pa.int32()), ("a", pa.binary()), ("b", pa.binary()), ("c", pa.binary())])
 _PIECE = 1 << 17
+#: The most text that a pack holds on average.
+_PACK_BYTES = 32 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -54,7 +56,11 @@ class Pack:
     """The documents of one pack as items, with the windows that each anchor stands for."""
 
     def __init__(self, table: pa.Table, length: int, split: Split, anchors: Anchors):
-        self.length, self.anchors = length, anchors
+        # Shuffled rows arrive in any order, and each step applies what the step before found
+        # to the same places: a pack has one order, in which equal rows cannot be told apart.
+        large = table.set_column(table.column_names.index("text"), "text", table["text"].cast(pa.large_string()))
+        table = large.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.length, self.anchors, self.doc_ids = length, anchors, table["doc_id"]
         self.ids = table["doc_id"].fill_null(_LAST_ID).to_numpy()
         self.items, self.bounds, self.source = split(*text_bytes(table["text"]))
         ends = self.bounds[1:] - length + 1
@@ -204,8 +210,9 @@ def remove_repeats(documents: DataFrame, length: int, split: Split, anchors: Anc
     rest.  A null text is empty; rows without an id count as later than all others;
     rows with the same id never remove each other's text.
     """
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // (2 * _PACK_BYTES))
     texts = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2 * buckets)).cast("int").alias("pack"), "doc_id", "text")
 
     def load(table: pa.Table) -> Pack:
@@ -245,12 +252,12 @@ def remove_repeats(documents: DataFrame, length: int, split: Split, anchors: Anc
         open_ = q.answers(answers, "b") & ~gone
         names, _, ids = p.windows(s[open_], e[open_])
         w = Question(names, ids, buckets)
-        state = own(pack, np.stack([s[gone], e[gone]]).astype(np.int32), np.stack([s[open_], e[open_]]).astype(np.int32))
+        state = own(pack, np.stack([s[gone], e[gone]]), np.stack([s[open_], e[open_]]))
         return message([state, *w.rows(pack, names[w.pick], ids[w.pick], np.zeros(0, np.uint64))])
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         p = load(table)
-        gone, open_ = (x.view(np.int32).astype(np.int64).reshape(2, -1) for x in kept_for(answers)[:2])
+        gone, open_ = (x.view(np.int64).reshape(2, -1) for x in kept_for(answers)[:2])
         names, start, ids = p.windows(*open_)
         w = Question(names, ids, buckets)
         start = start[w.answers(answers, "a") | w.later]
@@ -262,7 +269,7 @@ def remove_repeats(documents: DataFrame, length: int, split: Split, anchors: Anc
         begins[edges] = removed[edges]
         runs = np.r_[0, np.cumsum(begins)]
         a, b = p.bounds[:-1], p.bounds[1:]
-        return pa.table({"doc_id": table["doc_id"], "n_items": b - a, "n_removed": total[b] - total[a], "n_spans": runs[b] - runs[a], "kept": pa.array(keep(p.source, p.bounds, removed), pa.binary())})
+        return pa.table({"doc_id": p.doc_ids, "n_items": b - a, "n_removed": total[b] - total[a], "n_spans": runs[b] - runs[a], "kept": pa.array(keep(p.source, p.bounds, removed), pa.binary())})
 
     packs = texts.groupBy("pack")
     answers = packs.applyInArrow(ask_anchors, MESSAGE).groupBy("to").applyInArrow(answer_shared, MESSAGE)

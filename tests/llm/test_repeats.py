@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from obslake.llm.substring_dedup import remove_repeated_passages
+from obslake.llm.repeats import Pack
+from obslake.llm.substring_dedup import _words, interior_symbols, remove_repeated_passages
 from obslake.llm.suffix_dedup import remove_repeated_bytes
 
 SCHEMA = "doc_id long, text string, pack string"
@@ -72,3 +74,14 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(empty).collect() == []
     assert remove_repeated_bytes(empty).collect() == []
+
+
+def test_a_pack_is_read_alike_whatever_order_its_rows_arrive_in():
+    rows = corpus(6, ["a", "b", "cé", "dd", "the"], 60)
+    found = []
+    for seed in range(3):
+        random.Random(seed).shuffle(rows)
+        table = pa.table({"doc_id": pa.array([r[0] for r in rows], pa.int64()), "text": [r[1] for r in rows]})
+        pack = Pack(table, 50, _words, interior_symbols(50))
+        found.append((pack.doc_ids.to_pylist(), [x.tolist() for x in (pack.items, pack.bounds, *pack.scan(stretches=True))]))
+    assert found[0] == found[1] == found[2]
