@@ -43,7 +43,7 @@ def local_ts(epoch: str | Column, zone: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Trim white space (not only spaces) at both ends."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.btrim(col(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def floor_to(epoch: str | Column, seconds: int) -> Column:
@@ -105,5 +105,5 @@ def in_list(text: str | Column) -> Column:
 def one_json_value(text: str | Column) -> Column:
     """Whether ``text`` is one JSON value and nothing else.  Spark's parsers stop after the
     first value, so the text is read inside a list; NaN counts as a value."""
-    parts = F.from_json(in_list(text), "array<string>")
-    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == END_MARK), F.lit(False))
+    parts = F.array(F.from_json(in_list(text), "array<string>"))
+    return F.coalesce(F.exists(parts, lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1)) == END_MARK)), F.lit(False))

@@ -110,19 +110,20 @@ def translate_prompts(prompts: DataFrame, translator: Translator, batch_size: in
 
 # String literals and comments, matched left to right together with quoted
 # identifiers (group 1, kept) so a quote inside a comment, or a comment
-# marker inside a string, is never misread.
-_STRINGS_COMMENTS = (r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*[\s\S]*?\*/)"""
-                     r"""|(`[^`]*`)""")
-_UNCLOSED = r"""'(?:[^'\\]|\\.)*$|"(?:[^"\\]|\\.)*$|/\*[\s\S]*$"""
+# marker inside a string, is never misread.  The repeats never give back what
+# they took, so that long strings need no stack.
+_STRINGS_COMMENTS = (r"""(?s)(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|--[^\n]*+|/\*.*?\*/)"""
+                     r"""|(`[^`]*+`)""")
+_UNCLOSED = r"""(?s)'(?:[^'\\]|\\.)*+$|"(?:[^"\\]|\\.)*+$|/\*.*$"""
 _QUOTED_IDENT = r"`[^`]*`"
-_LEADING_QUERY = r"(?i)^[\s(]*(select|values|with)\b"
+_LEADING_QUERY = r"(?i)^[\s(]*+(select|values|with)\b"
 
 
 def clean_sql(c) -> "F.Column":
     """Trim; drop a fenced first and last line; trim; drop one trailing ``;``; trim."""
     t = strip_ws(c)
-    lines_fenced = t.startswith("```") & F.regexp_like(t, F.lit(r"(?s).*\n\s*```$"))
-    unfenced = F.regexp_replace(F.regexp_replace(t, r"^```[^\n]*\n", ""), r"\n\s*```$", "")
+    lines_fenced = t.startswith("```") & F.regexp_like(t, F.lit(r"\n[^\S\n]*+```$"))
+    unfenced = F.regexp_replace(F.regexp_replace(t, r"^```[^\n]*\n", ""), r"\n[^\S\n]*+```$", "")
     t = strip_ws(F.when(lines_fenced, unfenced).otherwise(t))
     return strip_ws(F.regexp_replace(t, r";$", ""))
 

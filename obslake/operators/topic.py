@@ -23,12 +23,12 @@ from obslake.schema import DEFAULT_TOPIC, PLACE, READING_TIME, TABLE_COLUMNS, TA
 # dashes of dates and negative numbers.
 KEY_DASH = r'-(?=[\w-]*"\s*:)'
 CORRUPT = "_corrupt_record"
-# Text columns are parsed as variants, which keep the JSON type: from_json would
-# take a number or an object for text.
 _TEXT = [f.name for f in TABLE_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-PARSE_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.VariantType() if f.name in _TEXT else f.dataType) for f in TABLE_SCHEMA.fields]
-    + [T.StructField(CORRUPT, T.StringType())])
+PARSE_SCHEMA = T.StructType(TABLE_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+# from_json takes a number or an object for text.  Where a text column may hold
+# one, the record's text columns are also parsed as variants, which keep the JSON type.
+_KIND_SCHEMA = T.StructType([T.StructField(c, T.VariantType()) for c in _TEXT])
+_NOT_TEXT = f'"(?:{"|".join(_TEXT)})"\\s*+:\\s*+(?!"|null)'
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 # Words that from_json reads as numbers even where they are text.
 _QUOTED_NUMBER = r':\s*"[+-]?(?:NaN|INF|Infinity)"'
@@ -50,14 +50,16 @@ def _typed_rows(records: DataFrame, text: Column) -> DataFrame:
     # Parsed through a one-element explode: a filter on the parsed fields then
     # cannot be pushed below the parse, which would copy from_json into it.
     d = records.select("*", text.rlike(_QUOTED_NUMBER).alias("_quoted"), text.alias("_text"),
+                       text.rlike(_NOT_TEXT).alias("_odd"),
+                       F.when(text.rlike(_NOT_TEXT), F.from_json(text, _KIND_SCHEMA)).alias("_kinds"),
                        F.explode(F.array(F.from_json(text, PARSE_SCHEMA, _PARSE_OPTIONS))).alias("_raw"))
     fields, wrong = [], [F.col(f"_raw.{CORRUPT}").isNotNull()]
     for f in TABLE_SCHEMA.fields:
         value = F.col(f"_raw.{f.name}")
         if f.name in _TEXT:
-            kind = F.schema_of_variant(value)
-            wrong.append(~kind.isin("STRING", "VOID"))
-            value = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+            kind = F.schema_of_variant(F.col(f"_kinds.{f.name}"))
+            wrong.append(F.col("_odd") & ~kind.isin("STRING", "VOID"))
+            value = F.when(~F.col("_odd") | (kind == "STRING"), value)
         elif isinstance(f.dataType, T.DoubleType):
             as_text = F.col("_quoted") & F.col("_text").rlike(f'"{f.name}"\\s*:\\s*"')
             wrong.append(as_text)
