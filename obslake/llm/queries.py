@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from obslake.llm import language_id
+from obslake.llm.conversation_trie import prefix_tree
 from obslake.llm.decontamination import find_leaks
+from obslake.llm.fill_in_middle import fill_in_middle, restore_texts
 from obslake.llm.license_scan import fit, license_notices, sample_ordinary
 from obslake.llm.line_dedup import remove_repeated_lines
 from obslake.llm.near_dedup import class_ids, near_classes
@@ -89,3 +92,27 @@ def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies of each document, named by its smallest id."""
     return class_ids(near_classes(read_table(spark, tables_dir, "documents"), least=0.8))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them; the others are held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language_id.fit(documents.where(F.col("doc_id").isNotNull() & ~held_out).select("text", "lang"))
+    found = documents.select("doc_id", held_out.alias("held_out"), language_id.language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fill-in-the-middle example for each document, with digests of it and of the text
+    that is restored from it."""
+    found = restore_texts(fill_in_middle(read_table(spark, tables_dir, "documents"), seed=42, share=50, spm_share=80))
+    digests = [F.sha2(c, 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def conversation_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix tree of all conversations, each opened by up to eight turns of the first
+    conversation of its five."""
+    conv = F.col("conv_id")
+    return prefix_tree(read_table(spark, tables_dir, "conversations"), base=conv - conv % 5, shared=F.crc32(conv.cast("string")) % 9, most_shared=8)
