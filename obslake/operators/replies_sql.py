@@ -278,3 +278,20 @@ SELECT {_TABLE_COLUMN_LIST} FROM observations
 UNION ALL
 SELECT {_TABLE_COLUMN_LIST} FROM n
 """
+
+REPLIES_TO_NAMED_TABLE_SQL = f"""
+WITH f AS ({FLATTEN_REPLIES_SQL}),
+s AS (SELECT response_id, strftime(timezone('UTC', requested_at), '%Y-%m-%d %H:%M:%S') AS "timestamp" FROM api_responses)
+SELECT {_TABLE_COLUMN_LIST} FROM f JOIN s USING (response_id)
+WHERE location_name <> '' AND current_last_updated_epoch IS NOT NULL
+"""
+
+PUBLISH_CHECKED_DAYS_SQL = f"""
+WITH p AS ({PARSED_RECORDS}),
+d AS (SELECT CAST(timezone('UTC', record_time) AS DATE) AS day, count(*) AS records,
+             count(*) FILTER (NOT good) AS rejected
+      FROM p GROUP BY 1)
+SELECT day, records, rejected, 100 * rejected <= 3 * records AS published,
+       CAST(sum(CASE WHEN 100 * rejected <= 3 * records THEN records - rejected ELSE 0 END) OVER (ORDER BY day) AS BIGINT) AS visible_rows
+FROM d
+"""

@@ -13,7 +13,8 @@ from obslake.operators import replies as RP
 from obslake.session import ensure_checkpoint_dir, new_run_dir
 from obslake.sources import provider as PV
 from obslake.sources.tables import observations, read_table, table_path, was_written
-from obslake.sources.topic import header, publish
+from obslake.sources.topic import Sink, folder_sink, header, publish, read_topic_stream
+from obslake.streaming import named_table
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,6 +78,22 @@ def collect_replies_to_topic(spark: SparkSession, tables_dir: str, topic_dir: st
     return landed.select(header("response_id").cast("long").alias("response_id"), "key", "value", "topic")
 
 
+def publish_replies(responses: DataFrame, sink: Sink, quarantine_dir: str, topic: str = "weather") -> None:
+    """Send the usable replies to ``sink`` as topic records and all others to quarantine."""
+    good, bad = RP.reply_records(responses, topic)
+    bad.write.mode("append").parquet(quarantine_dir)
+    sink(good)
+
+
+def replies_to_named_table(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Publish the recorded replies, stream the topic into the named table and read it by name."""
+    root = new_run_dir(spark, "named")
+    topic_dir, fresh = os.path.join(root, "topic"), f"weather_{os.path.basename(root).replace('-', '_')}"
+    publish_replies(_responses(spark, tables_dir), folder_sink(spark, topic_dir), os.path.join(root, "failed"))
+    location = None if name else os.path.join(root, "table")
+    return named_table.run(spark, read_topic_stream(spark, topic_dir), name or fresh, root, location=location)
+
+
 def fetch_observations(spark: SparkSession, tables_dir: str, transport: PV.Transport,
                        requests_per_second: float | None = None) -> DataFrame:
     """Fetch current conditions for every enabled place, in parallel."""

@@ -18,6 +18,7 @@ from obslake.operators import readings as R
 from obslake.operators import replies as RP
 from obslake.schema import TABLE_COLUMNS, TABLE_SCHEMA
 from obslake.session import configure
+from obslake.sources.tables import table_location
 
 
 def create_weather_table(spark: SparkSession, name: str, location: str) -> None:
@@ -26,11 +27,6 @@ def create_weather_table(spark: SparkSession, name: str, location: str) -> None:
               f"LOCATION '{location}'")
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
-
-
 def compact_table(spark: SparkSession, name: str, versions_dir: str | None = None) -> DataFrame:
     """Rewrite the table without exact copies and empty rows, then swap it in."""
     configure(spark)

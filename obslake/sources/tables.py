@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +33,22 @@ def was_written(spark: SparkSession, path: str) -> bool:
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "observations")
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that other readers see whole or not at all; an existing one is an error."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    part = hadoop.Path(target.getParent(), f"_{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if fs.exists(target) or not fs.rename(part, target):
+        raise FileExistsError(path)

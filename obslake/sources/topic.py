@@ -9,13 +9,14 @@ dense offset continuing that partition's end.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obslake.operators.topic import assign_offsets
-from obslake.schema import ENVELOPE_SCHEMA
+from obslake.schema import DEFAULT_TOPIC, ENVELOPE_SCHEMA
 from obslake.session import configure
 from obslake.sources.tables import path_exists, was_written
 
@@ -105,6 +106,25 @@ def publish(spark: SparkSession, records: DataFrame, topic_dir: str, topic: str,
     return read_topic_with_headers(spark, topic_dir)
 
 
+#: Takes records with ``response_id``, ``key``, ``value``, ``topic`` and ``timestamp``.
+Sink = Callable[[DataFrame], None]
+
+
+def folder_sink(spark: SparkSession, topic_dir: str, topic: str = DEFAULT_TOPIC, partitions: int = 4) -> Sink:
+    """Publish to a topic folder."""
+    return lambda records: publish(spark, records, topic_dir, topic, partitions) and None
+
+
+def format_sink(name: str, options: dict[str, str]) -> Sink:
+    """Publish with any Spark writer that takes ``key``, ``value`` and ``topic``."""
+    return lambda records: records.select("key", "value", "topic").write.format(name).options(**options).mode("append").save()
+
+
+def kafka_sink(bootstrap: str, topic: str = DEFAULT_TOPIC) -> Sink:
+    """Publish to a Kafka topic (needs the Kafka connector jar)."""
+    return format_sink("kafka", kafka_writer_options(bootstrap, topic))
+
+
 HEADERS = T.StructField("headers", T.ArrayType(T.StructType([
     T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])))
 
