@@ -418,3 +418,31 @@ WHERE location_country IN ('United States of America', 'Canada', 'United Kingdom
 COMPACT_TABLE_READINGS_SQL = """
 SELECT DISTINCT * FROM observations WHERE location_name IS NOT NULL
 """
+
+STATION_HOURS = """
+SELECT location_name, location_region, location_country, location_lat, location_lon,
+       make_timestamp((e - e % 3600) * 1000000) AS hour, avg(t) AS temp_c
+FROM (SELECT location_name, location_region, location_country, location_lat, location_lon,
+             current_last_updated_epoch AS e, max(current_temp_c) AS t
+      FROM observations
+      WHERE location_name IS NOT NULL AND location_region IS NOT NULL AND location_country IS NOT NULL
+        AND location_lat BETWEEN -90 AND 90 AND location_lon BETWEEN -180 AND 180
+        AND current_last_updated_epoch IS NOT NULL AND isfinite(current_temp_c)
+      GROUP BY ALL)
+GROUP BY ALL
+"""
+
+NEIGHBOUR_TEMPERATURE_CHECK_SQL = f"""
+WITH h AS ({STATION_HOURS}),
+s AS (SELECT DISTINCT location_name AS n, location_region AS r, location_country AS c, location_lat AS lat, location_lon AS lon FROM h),
+p AS (SELECT a.n, a.r, a.c, a.lat, a.lon, b.n AS n2, b.r AS r2, b.c AS c2, b.lat AS lat2, b.lon AS lon2
+      FROM s a JOIN s b ON a <> b
+       AND 12742 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+             + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) <= 100)
+SELECT h.location_name, h.location_region, h.location_country, h.location_lat, h.location_lon, h.hour, h.temp_c,
+       count(*) AS neighbours, avg(o.temp_c) AS neighbour_mean_c, any_value(h.temp_c) - avg(o.temp_c) AS difference_c
+FROM h JOIN p ON h.location_name = p.n AND h.location_region = p.r AND h.location_country = p.c AND h.location_lat = p.lat AND h.location_lon = p.lon
+JOIN h o ON o.location_name = p.n2 AND o.location_region = p.r2 AND o.location_country = p.c2 AND o.location_lat = p.lat2
+        AND o.location_lon = p.lon2 AND o.hour = h.hour
+GROUP BY ALL
+"""

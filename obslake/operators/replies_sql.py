@@ -295,3 +295,16 @@ SELECT day, records, rejected, 100 * rejected <= 3 * records AS published,
        CAST(sum(CASE WHEN 100 * rejected <= 3 * records THEN records - rejected ELSE 0 END) OVER (ORDER BY day) AS BIGINT) AS visible_rows
 FROM d
 """
+
+STREAM_RAIN_ALERTS_SQL = f"""
+WITH g AS ({INGEST_TOPIC_TO_TABLE_SQL}),
+r AS (SELECT location_name, location_region, location_country, current_last_updated_epoch AS e, max(current_precip_mm) AS mm
+      FROM g WHERE location_name IS NOT NULL AND location_region IS NOT NULL AND location_country IS NOT NULL
+        AND isfinite(current_precip_mm) GROUP BY ALL),
+n AS (SELECT *, lead(e) OVER p AS next_e, row_number() OVER p - row_number() OVER (
+        PARTITION BY location_name, location_region, location_country, mm > 10 ORDER BY e) AS run
+      FROM r WINDOW p AS (PARTITION BY location_name, location_region, location_country ORDER BY e))
+SELECT location_name, location_region, location_country, min(e) AS opened_epoch, max(e) AS last_heavy_epoch,
+       list(next_e ORDER BY e)[-1] AS closed_epoch, count(*) AS readings, max(mm) AS peak_mm
+FROM n WHERE mm > 10 GROUP BY location_name, location_region, location_country, run
+"""

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obslake.operators import neighbours
 from obslake.operators import readings as R
 from obslake.sources.tables import observations
 
@@ -155,3 +156,7 @@ def rain_or_snow_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.preview_rows(observations(spark, tables_dir))
+
+
+def neighbour_temperature_check(spark: SparkSession, tables_dir: str, within_km: float = 100.0) -> DataFrame:
+    return neighbours.neighbour_temperature_check(observations(spark, tables_dir), within_km)
