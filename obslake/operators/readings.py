@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from obslake.functions.columns import (
     MAX_ZONE_OFFSET_S, complete_places, count_distinct_rows, epoch_ts, floor_to, local_ts, strip_ws, utc_day,
 )
+from obslake.operators.intervals import overlapping, shared_seconds
 from obslake.operators.sequences import previous_row, sessionize, trailing_range
 from obslake.schema import PLACE, POLL_TIME, POLLUTANTS, READING_TIME, TABLE_COLUMNS
 
@@ -416,6 +417,22 @@ def reporting_gaps(obs: DataFrame, gap_s: int = 3600) -> DataFrame:
                     (F.col(EPOCH) - F.col(f"prev_{EPOCH}")).alias("gap_s"))
 
 
+def rain_periods(obs: DataFrame, heavy_mm: float = 10.0, rain_s: int = 3600) -> DataFrame:
+    """Times of heavy rain per country and region.  A heavy reading stands for the ``rain_s``
+    seconds up to it; those of all places of a region that overlap or touch are one period."""
+    region = ["location_country", "location_region"]
+    heavy = reading_rows(obs).where((F.col("current_precip_mm") > heavy_mm) & (F.col("current_precip_mm") < float("inf")))
+    runs = sessionize(heavy.select(*region, EPOCH).distinct(), region, EPOCH, rain_s, out="first")
+    return runs.groupBy(*region, (F.col("first") - rain_s).alias("rain_start_epoch")).agg(F.max(EPOCH).alias("rain_end_epoch"))
+
+
+def outages_in_heavy_rain(obs: DataFrame) -> DataFrame:
+    """Each outage with each period of heavy rain in its region that it has time in common with."""
+    gap, rain = ("gap_start_epoch", "gap_end_epoch"), ("rain_start_epoch", "rain_end_epoch")
+    found = overlapping(reporting_gaps(obs).drop("gap_s"), rain_periods(obs), ["location_country", "location_region"], gap, rain)
+    return found.select(*PLACE, *gap, *rain, shared_seconds(gap, rain).alias("shared_s"))
+
+
 def condition_transitions(obs: DataFrame) -> DataFrame:
     """How often the condition code changes from one value to another between
     consecutive distinct readings of a place."""

@@ -446,3 +446,35 @@ JOIN h o ON o.location_name = p.n2 AND o.location_region = p.r2 AND o.location_c
         AND o.location_lon = p.lon2 AND o.hour = h.hour
 GROUP BY ALL
 """
+
+_PLACE_READINGS = """
+SELECT location_name, location_region, location_country, current_last_updated_epoch AS e, max(current_temp_c) AS t
+FROM observations
+WHERE location_name IS NOT NULL AND location_region IS NOT NULL AND location_country IS NOT NULL
+  AND current_last_updated_epoch IS NOT NULL AND isfinite(current_temp_c)
+GROUP BY ALL
+"""
+
+HOURLY_TEMPERATURE_SERIES_SQL = f"""
+WITH r AS ({_PLACE_READINGS}),
+n AS (SELECT *, lead(e) OVER w AS e2, lead(t) OVER w AS t2 FROM r
+      WINDOW w AS (PARTITION BY location_name, location_region, location_country ORDER BY e)),
+h AS (SELECT *, unnest(generate_series(e // 3600 * 3600 + 3600, e2 - 1, 3600)) AS h FROM n WHERE e2 - e <= 21600)
+SELECT location_name, location_region, location_country, make_timestamp(h * 1000000) AS hour,
+       t + (t2 - t) * (h - e) / (e2 - e) AS temp_c, e2 - e AS gap_s FROM h
+UNION ALL
+SELECT location_name, location_region, location_country, make_timestamp(e * 1000000), t, 0 FROM r WHERE e % 3600 = 0
+"""
+
+OUTAGES_IN_HEAVY_RAIN_SQL = f"""
+WITH g AS ({REPORTING_GAPS_SQL}),
+w AS (SELECT DISTINCT location_country AS c, location_region AS r, current_last_updated_epoch AS e FROM observations
+      WHERE location_name IS NOT NULL AND current_last_updated_epoch IS NOT NULL
+        AND isfinite(current_precip_mm) AND current_precip_mm > 10),
+m AS (SELECT *, e - lag(e) OVER (PARTITION BY c, r ORDER BY e) <= 3600 AS goes_on FROM w),
+s AS (SELECT *, count(*) FILTER (NOT coalesce(goes_on, false)) OVER (PARTITION BY c, r ORDER BY e) AS n FROM m),
+p AS (SELECT c, r, min(e) - 3600 AS a, max(e) AS b FROM s GROUP BY c, r, n)
+SELECT location_name, location_region, location_country, gap_start_epoch, gap_end_epoch, a AS rain_start_epoch,
+       b AS rain_end_epoch, least(gap_end_epoch, b) - greatest(gap_start_epoch, a) AS shared_s
+FROM g JOIN p ON c = location_country AND r = location_region AND a < gap_end_epoch AND b > gap_start_epoch
+"""

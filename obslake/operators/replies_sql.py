@@ -308,3 +308,22 @@ SELECT location_name, location_region, location_country, min(e) AS opened_epoch,
        list(next_e ORDER BY e)[-1] AS closed_epoch, count(*) AS readings, max(mm) AS peak_mm
 FROM n WHERE mm > 10 GROUP BY location_name, location_region, location_country, run
 """
+
+_FIRST_LANDED = """
+SELECT DISTINCT ON (partition, "offset") *
+FROM topic_landings WHERE topic = 'weather' ORDER BY partition, "offset", landing, landing_id
+"""
+LANDED_RECORDS = f"""
+SELECT l.landing, p.* FROM ({PARSED_RECORDS.replace("topic_messages", f"({_FIRST_LANDED})")}) p
+JOIN ({_FIRST_LANDED}) l ON l.partition = p.partition AND l."offset" = p."offset"
+WHERE good
+"""
+
+STREAM_LATE_ROWS_KEPT_SQL = f"""
+WITH g AS ({LANDED_RECORDS}),
+m AS (SELECT landing, max(max(current_last_updated_epoch)) OVER (ORDER BY landing ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM g GROUP BY landing)
+SELECT partition, "offset", landing, location_name, current_last_updated_epoch,
+       CASE WHEN before IS NOT NULL THEN greatest(before - current_last_updated_epoch, 0) END AS late_s
+FROM g JOIN m USING (landing)
+"""

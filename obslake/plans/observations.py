@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obslake.operators import neighbours
+from obslake.operators import neighbours, series
 from obslake.operators import readings as R
 from obslake.sources.tables import observations
 
@@ -160,3 +160,15 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def neighbour_temperature_check(spark: SparkSession, tables_dir: str, within_km: float = 100.0) -> DataFrame:
     return neighbours.neighbour_temperature_check(observations(spark, tables_dir), within_km)
+
+
+def hourly_temperature_series(spark: SparkSession, tables_dir: str, longest_gap_s: int = 21600) -> DataFrame:
+    return series.hourly_temperature_series(observations(spark, tables_dir), longest_gap_s)
+
+
+def forecast_temperature(spark: SparkSession, tables_dir: str, cutoff=series.DEFAULT_CUTOFF) -> DataFrame:
+    return series.forecast_temperature(observations(spark, tables_dir), R.as_epoch(cutoff))
+
+
+def outages_in_heavy_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.outages_in_heavy_rain(observations(spark, tables_dir))

@@ -91,7 +91,7 @@ def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine)
 
 
-def _ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
+def ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create the table folder if missing, so readers (which always pass the
     schema) find an empty table before the first batch."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -194,8 +194,8 @@ def start_ingest(spark: SparkSession, topic_dir: str | None, root: str, topic: s
     """
     configure(spark)
     paths = IngestPaths(root)
-    _ensure_folder(spark, paths.table, TABLE_WITH_META)
-    _ensure_folder(spark, paths.quarantine, QUARANTINE_SCHEMA)
+    ensure_folder(spark, paths.table, TABLE_WITH_META)
+    ensure_folder(spark, paths.quarantine, QUARANTINE_SCHEMA)
     if table_name:
         create_table(spark, table_name, paths.table)
     start = None
