@@ -152,10 +152,12 @@ def fit(ordinary: list[str], rounds: int = 150, seed: int = 1) -> Model:
 
 
 def sample_ordinary(documents: DataFrame, rows: int = 1000) -> list[str]:
-    """``rows`` distinct paragraphs of the corpus that do not speak of licences, by smallest hash."""
+    """At most ``rows`` distinct paragraphs of the corpus that do not speak of licences, by smallest hash."""
     lines = documents.select(F.explode(F.split("text", "\n")).alias("line")).where(F.length("line").between(20, 2000))
     lines = lines.where(~F.lower("line").rlike("licen[sc]|copyright|permission")).select(F.xxhash64("line").alias("h"), "line")
-    return [r.line for r in lines.orderBy("h").limit(rows).collect()]
+    # The smallest hash of each of ``rows`` cells: equal lines share one, and only hashes are compared.
+    chosen = lines.groupBy(F.pmod("h", F.lit(rows))).agg(F.min("h").alias("h")).select("h")
+    return [r.line for r in lines.join(chosen, "h", "left_semi").dropDuplicates(["h"]).orderBy("h").collect()]
 
 
 def license_notices(text: Column, model: Model) -> Column:

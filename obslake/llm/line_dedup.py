@@ -1,16 +1,19 @@
-"""Remove lines that repeat an earlier line, up to one edited word.
+"""Remove lines that repeat an earlier line, up to one edit.
 
 Equal lines are found by their hash.  For near copies each line has a deletion
 neighbourhood: the line without one of its words, for each word, as a hashed key.  Lines one
-word apart share such a key.  Only lines that have the first or the last half of their words
+word apart share such a key.  Short lines are taken as characters in place of words.  Only lines that have the first or the last half of their words
 in common with another line can be one word apart, so only those get neighbourhoods.  A group of
 equal keys is reduced to its earliest line, never to pairs; the edit distance is then verified.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
+from obslake.llm.columns import set_aside
 from obslake.session import ensure_checkpoint_dir
 
 
@@ -30,6 +33,14 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
+def _units(words: Column, near_words: int, near_characters: int) -> Column:
+    """What a line's edits are counted in: its words or, if it is short, its characters behind two
+    marks, so that no short line is one edit from a long one.  Null for lines that have no near copies."""
+    characters = F.split(F.array_join(words, " "), "")
+    short = F.when(F.size(characters) >= near_characters, F.concat(F.array(F.lit(""), F.lit("")), characters))
+    return F.when(F.size(words) >= near_words, words).otherwise(short)
+
+
 def _half_keys(words: str) -> Column:
     """Keys of the first and last k words, even and odd, for k a little under half of the line's
     length and of the length of a line that is one word shorter."""
@@ -59,8 +70,8 @@ def _place(at: str) -> Column:
     return F.conv(F.substring(at, 34, 8), 16, 10).cast("int")
 
 
-def _near_copies(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Distinct lines that are one word apart from an earlier line."""
+def _near_copies(lines: DataFrame, texts: DataFrame, units: Callable[[Column], Column]) -> DataFrame:
+    """Distinct lines that are one edit apart from an earlier line."""
     halves = lines.where("halves IS NOT NULL").select(F.xxhash64("line").alias("id"), F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("half")
     # 1 if another line has the same first half, 2 if the last, 3 if both.
@@ -71,6 +82,7 @@ def _near_copies(lines: DataFrame, texts: DataFrame) -> DataFrame:
         wanted = F.broadcast(wanted)
     found = texts.join(wanted, "_row").select("doc_id", "_row", F.split("text", "\n").alias("all"), F.inline("wanted"))
     found = found.select("line", "same", F.xxhash64("line").alias("id"), _position("place").alias("at"), _words(F.get("all", F.col("place"))).alias("words"))
+    found = found.withColumn("words", units(F.col("words")))
     found = found.dropDuplicates(["id", "at"]).checkpoint()  # rows equal in id and text
 
     each = found.select("id", "at", "same", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
@@ -96,24 +108,26 @@ def _near_copies(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(a, "id").join(b, "partner").where(_one_word_apart("a", "b")).select("line").distinct()
 
 
-def remove_repeated_lines(documents: DataFrame, near_words: int = 10) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, near_words: int = 10, near_characters: int = 16) -> DataFrame:
     """``documents`` with ``text`` without the lines that repeat an earlier one, and the counts
     ``n_lines`` and ``n_removed``.
 
     Lines end at ``\\n``; the earliest is that of the smallest ``doc_id``, then the first in
     its text; rows without an id come last.  A line goes if an earlier line is equal to it or, from
-    ``near_words`` words on (at least 4), differs by one word replaced, added or left out.  Lines
-    without a word stay.  Rows equal in id and text count as one.  A null text stays null.
-    Columns of the counts' names are replaced.
+    ``near_words`` words on (at least 4), differs by one word replaced, added or left out.  Of two
+    shorter lines one character may differ, from ``near_characters`` on.  Lines
+    without a word stay.  Rows equal in id and text count as one.  A null text stays null; lines and
+    texts may have any length.  Columns of the counts' names are replaced.
     """
-    documents = documents.drop("n_lines", "n_removed")
+    units = lambda words: _units(words, max(4, near_words), max(4, near_characters))
+    documents, columns = set_aside(documents.drop("n_lines", "n_removed"), "doc_id", "text")
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
     lines = texts.select("doc_id", "_row", F.posexplode(F.split("text", "\n")).alias("place", "words")).where(F.col("words").rlike(r"[^\x20\x09-\x0D]"))
     lines = lines.select(_position("place").alias("at"), F.unhex(F.md5("words")).alias("line"), _words(F.col("words")).alias("words"))
-    halves = F.when(F.size("words") >= max(4, near_words), _half_keys("words"))
-    distinct = lines.select("at", "line", halves.alias("halves")).groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("n"), F.first("halves").alias("halves")).checkpoint()
-    near = _near_copies(distinct, texts.select("doc_id", "text", "_row")).withColumn("near", F.lit(True))
+    halves = F.when(F.col("words").isNotNull(), _half_keys("words"))
+    distinct = lines.withColumn("words", units(F.col("words"))).select("at", "line", halves.alias("halves")).groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("n"), F.first("halves").alias("halves")).checkpoint()
+    near = _near_copies(distinct, texts.select("doc_id", "text", "_row"), units).withColumn("near", F.lit(True))
     near = _copied_if_small(near)
     repeated = distinct.select("line", F.col("at").alias("first"), "n").join(near, "line", "left").where("n > 1 OR near")
     repeated = _copied_if_small(repeated)
@@ -122,4 +136,4 @@ def remove_repeated_lines(documents: DataFrame, near_words: int = 10) -> DataFra
     out = texts.join(gone, "_row", "left")
     kept = F.expr("""array_join(transform(array_except(sequence(0, size(split(text, '\n')) - 1), _gone), i -> split(text, '\n')[i]), '\n')""")
     out = out.withColumns({"n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long"), "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"), "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)})
-    return out.select(*documents.columns, "n_lines", "n_removed")
+    return out.select(*columns, "n_lines", "n_removed")

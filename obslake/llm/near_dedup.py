@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
+from obslake.llm.columns import set_aside
 from obslake.llm.names import block_names, pair, slices, text_bytes, word_names, word_spans
 from obslake.session import ensure_checkpoint_dir
 
@@ -309,5 +310,6 @@ def keep_one_of_each(documents: DataFrame, least: float = 0.8) -> DataFrame:
     """``documents`` with one row of each class of near copies, that of the smallest ``doc_id``."""
     last = F.lit(2**63 - 1)
     first = near_classes(documents, least).groupBy("class").agg(F.min(F.struct(F.coalesce("doc_id", last).alias("_id"), F.col("text_name").alias("_name"))).alias("first")).select("first.*")
+    documents, columns = set_aside(documents, "doc_id", "text")
     rows = documents.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), last), "_name": text_name(F.col("text"))})
-    return rows.join(first, ["_name", "_id"]).dropDuplicates(["_name", "_id"]).select(*documents.columns)
+    return rows.join(first, ["_name", "_id"]).dropDuplicates(["_name", "_id"]).select(*columns)

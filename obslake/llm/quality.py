@@ -109,14 +109,15 @@ def measure(texts: pa.ChunkedArray, min_repeat: int, max_covered: float, max_lon
     return pa.StructArray.from_arrays([pa.array(v) for v in values], [f.split()[0] for f in VERDICT.split(", ")])
 
 
-def repetition_verdict(text: Column, min_repeat: int = 10, max_covered: float = 0.2, max_longest: int = 200) -> Column:
+def repetition_verdict(text: Column, min_repeat: int = 10, max_covered: float = 0.15, max_longest: int = 200) -> Column:
     """Counts and the verdict on each text, as a struct (see ``VERDICT``).
 
     Words are runs of characters other than ASCII white space.  ``n_repeat_words`` are the
     words in 5-word windows found twice or more; ``base_failed`` is true below 10 words or
     if those are over a fifth of the text.  ``kept`` also asks that repeated strings of
     ``min_repeat`` words or more cover at most ``max_covered`` of the words, and that none
-    is longer than ``max_longest`` words.  A null text has no words.
+    is longer than ``max_longest`` words.  A null text has no words; texts are judged whole, whatever their
+    length, and each by itself, so repeated rows get the same verdict.
     """
 
     @F.arrow_udf(VERDICT)

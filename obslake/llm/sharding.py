@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
+from obslake.llm.columns import set_aside
 from obslake.session import ensure_checkpoint_dir
 
 _STEP = 12
@@ -44,7 +45,7 @@ def assign_shards(documents: DataFrame, max_bytes: int) -> DataFrame:
     each within the limit.  Columns of those names are replaced.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    documents = documents.drop("shard", "shard_bytes")
+    documents, columns = set_aside(documents.drop("shard", "shard_bytes"), "doc_id", "text")
     rows = documents.withColumns({"_hash": F.xxhash64(F.col("doc_id").cast("string")), "_size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")})
     placed, open_, low = rows.withColumn("_leaf", F.lit(None).cast("struct<depth:int,bucket:bigint,bytes:bigint>")), rows.select("_hash", "_size"), 0
     while low < _DEEPEST:
@@ -61,7 +62,7 @@ def assign_shards(documents: DataFrame, max_bytes: int) -> DataFrame:
     placed = placed.withColumns({"shard": bits, "shard_bytes": F.col("_leaf.bytes")})
     if low >= _DEEPEST:
         placed = placed.where("_leaf IS NOT NULL").unionByName(_number(placed.where("_leaf IS NULL"), max_bytes))
-    return placed.select(*documents.columns, "shard", "shard_bytes")
+    return placed.select(*columns, "shard", "shard_bytes")
 
 
 def _number(same: DataFrame, limit: int) -> DataFrame:

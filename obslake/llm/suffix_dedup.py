@@ -1,10 +1,11 @@
-"""Remove byte strings that an earlier document already has, found by prefix doubling.
-
-A suffix is ranked by the name of its first bytes, and names of length 1, 2, 4, 8 and so
-on come from pairing two names at a growing offset.  Suffixes whose prefix is unique drop
-out before the next length; those past the threshold are repeats.  So that not every byte
-has to travel, only the smallest name among neighbouring suffixes is sent for the first
-comparison; each string of the threshold's length holds at least one of them.
+"""Remove byte strings that an earlier document already has, found by names of suffixes.
+
+The name of a suffix's first bytes comes from pairing two names at a growing offset, for
+lengths 1, 2, 4, 8 and so on.  Names are hashes, so each task makes them for its own texts,
+and no ranking round has to send a pair of ranks for every byte of the corpus.  Only the
+smallest name among neighbouring suffixes is sent and compared; each string of the
+threshold's length holds at least one of them.  Suffixes whose name is unique drop out, and
+the search in ``repeats`` compares the others at the full length.
 """
 
 from __future__ import annotations

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, functions as F
 
+from obslake.llm.columns import set_aside
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BAD = "bad"
 
@@ -68,14 +70,18 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], mined: DataFrame) -> Dat
     A null url, or one without ``://``, has no host or path and is allowed.  Columns of those
     names are replaced.
     """
-    pages = pages.drop("host", "path", "rule", "verdict")
+    pages, columns = set_aside(pages.drop("host", "path", "rule", "verdict"), "url")
     urls = pages.where("url IS NOT NULL").select("url").distinct().select("url", parts(F.col("url")).alias("_parts"))
-    index = mined.select(F.array_min("when").alias("_part"), "when")
-    met = urls.select("url", "_parts", F.explode("_parts").alias("_part")).join(index, "_part")
+    # A rule is looked up by its rarest part, so that no part that most urls have brings them all.
+    each = urls.select("url", "_parts", F.explode("_parts").alias("_part"))
+    named = mined.select("when", F.explode("when").alias("_part"))
+    common = each.join(named.select("_part").distinct(), "_part").groupBy("_part").agg(F.count("*").alias("n"))
+    index = named.join(common, "_part", "left").groupBy("when").agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "_part")).alias("r")).select("when", "r._part")
+    met = each.join(index, "_part")
     blocked = met.where(F.size(F.array_except("when", "_parts")) == 0).select("url").distinct().withColumn("_blocked", F.lit(True))
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     out = pages.join(blocked, "url", "left").withColumns({"host": host, "path": path})
     out = out.withColumn("rule", listed_rule(F.col("host"), F.col("path"), rules))
     listed = reduce(lambda c, r: c.when(F.col("rule") == r[0], r[1]), rules.items(), F.when(F.lit(False), ""))
     out = out.withColumn("verdict", F.coalesce(listed, F.when(F.col("_blocked"), "block").otherwise("allow")))
-    return out.select(*pages.columns, "host", "path", "rule", "verdict")
+    return out.select(*columns, "host", "path", "rule", "verdict")

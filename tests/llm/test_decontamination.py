@@ -50,6 +50,33 @@ def test_short_passages_with_all_permitted_words_replaced(spark):
     assert sorted((x.doc_id, x.item_id) for x in found.collect()) == [(i, i) for i in range(400)]
 
 
+def test_against_every_item_at_every_place(spark):
+    """Made-up texts of few words, so that many come near the limit."""
+    r = random.Random(9)
+    text = lambda n: [f"w{r.randint(0, 60)}" for _ in range(n)]
+    items = {i: text(r.randint(13, 40)) for i in range(12)}
+    docs = {}
+    for d in range(80):
+        part = list(items[d % 12])
+        for k in range(len(part)):
+            part[k] = "other" if r.random() < (d % 5) * 0.08 else part[k]
+        docs[d] = text(r.randint(0, 20)) + part + text(r.randint(0, 20))
+
+    def best(doc, item):
+        n, most = min(20, len(item)), 0
+        for shift in range(-len(item), len(doc)):
+            same = [0 <= k + shift < len(doc) and doc[k + shift] == w for k, w in enumerate(item)]
+            most = max(most, *(sum(same[k : k + n]) for k in range(len(item) - n + 1)))
+        return most if most >= 0.8 * n else 0
+
+    want = {(d, i): n for d, doc in docs.items() for i, item in items.items() if (n := best(doc, item))}
+    found = find_leaks(spark.createDataFrame([(d, " ".join(w)) for d, w in docs.items()], "doc_id long, text string"), spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"))
+    got = {(x.doc_id, x.item_id): x.matched_words for x in found.collect()}
+    # A seed needs six words in place, so a pair at the very limit can be missed.
+    assert set(got) <= set(want) and len(got) >= 0.97 * len(want) and len(want) > 40
+    assert all(got[k] == want[k] for k in got)
+
+
 def test_short_items_are_found_word_for_word(spark):
     """Made-up questions of 3 to 12 words."""
     items = [(n, " ".join(f"q{n}x{k}" for k in range(n))) for n in range(3, 13)]

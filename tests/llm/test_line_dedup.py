@@ -9,7 +9,7 @@ import pytest
 from obslake.llm import line_dedup
 from obslake.llm.line_dedup import remove_repeated_lines
 
-SCHEMA = "doc_id long, text string, line string, n_lines int"
+SCHEMA = "doc_id long, text string, _row string, n_lines int"
 
 
 def near(a, b):
@@ -19,6 +19,12 @@ def near(a, b):
     return a[k + (len(a) >= len(b)) :] == b[k + (len(b) >= len(a)) :]
 
 
+def alike(w, x, least):
+    a, b = " ".join(w), " ".join(x)
+    short = len(w) < least and len(x) < least and min(len(a), len(b)) >= 16
+    return near(a, b) if short else min(len(w), len(x)) >= least and near(w, x)
+
+
 def plain(rows, least):
     seen, out = [], {}
     for i, text, *_ in sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0)):
@@ -28,7 +34,7 @@ def plain(rows, least):
         keep = []
         for line in text.split("\n"):
             w = line.split()
-            gone = w and any(line == o or (len(w) >= least and len(x) >= least and near(w, x)) for o, x in seen)
+            gone = w and any(line == o or alike(w, x, least) for o, x in seen)
             if w:
                 seen.append((line, w))
             if not gone:
@@ -47,6 +53,9 @@ def test_against_plain_comparison(spark, limit, monkeypatch):
         lines = []
         for _ in range(r.randint(0, 7)):
             w = list(r.choice(base))
+            if len(w) < 6 and r.random() < 0.5:
+                k = r.randrange(len(w))
+                w[k] = w[k][: r.randint(0, 1)] + r.choice(["", "é"]) + w[k][1:]
             for _ in range(r.choice([0, 0, 1, 1, 2])):
                 k = r.randrange(len(w) + 1)
                 w[k : k + r.randint(0, 1)] = r.choice([[], ["new%d" % r.randint(0, 5)]])
@@ -58,7 +67,15 @@ def test_against_plain_comparison(spark, limit, monkeypatch):
     assert len(got) == len(rows)
     for row in got:
         assert row.text == want[row.doc_id], row.doc_id
-        assert row.line == next(x[2] for x in rows if x[0] == row.doc_id)
+        assert row._row == next(x[2] for x in rows if x[0] == row.doc_id)
+
+
+def test_one_wrong_character_in_a_short_line(spark):
+    # Made-up lines: a footer with a typing error, short lines that differ, words against letters.
+    lines = ["Subscribe to our newsletter", "Subscribe to our newsleter", "Subscribe to our newsletters!", "Yes", "Yet", "a b c d e f g h i j k l", "abcdefghijkl", "very long line " * 20_000, "very long line " * 20_000 + "x"]
+    rows = [(i, line, None, None) for i, line in enumerate(lines)]
+    got = {r.doc_id: r.n_removed for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sorted(i for i in got if got[i]) == [1, 8]
 
 
 def test_empty_table(spark):

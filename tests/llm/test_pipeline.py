@@ -25,7 +25,8 @@ def test_stages(spark, tmp_path):
         (104, None, "en"),
     ]
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    one_word = clean[5][1].split()[7]
+    spark.createDataFrame([(1, item), (2, one_word)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
     kept = []
     for k, (_, stage) in enumerate(pipeline.STAGES):
@@ -37,3 +38,17 @@ def test_stages(spark, tmp_path):
     assert kept == [ids | {101, 102, 103}, ids | {102, 103}, ids | {103}, ids, ids]
     assert pipeline.run(spark, str(tmp_path)).count() == docs.count()
     assert os.path.exists(tmp_path / "documents.parquet")
+
+
+def test_odd_rows(spark, tmp_path):
+    r = random.Random(12)
+    text = " ".join(f"w{r.randint(0, 5000)}" for _ in range(150))
+    long = " ".join(f"w{r.randint(0, 10**6)}" for _ in range(150_000))
+    rows = [(1, text, "en"), (1, text, "en"), (None, text, "en"), (2, long, None), (3, None, None), (4, "", "en")]
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for some in (rows, []):
+        docs = spark.createDataFrame(some, "doc_id long, text string, _row string")
+        for _, stage in pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, str(tmp_path))
+        assert sorted((d.doc_id, d.text) for d in docs.collect()) == ([(1, text), (2, long)] if some else [])
+        assert sum(p.length for p in pipeline.pack(spark, docs, str(tmp_path)).collect()) > 150_000 * bool(some) - 1

@@ -25,7 +25,7 @@ def plain(text):
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
     repeat = covered(5)
     failed = n < 10 or 100 * repeat > 20 * n
-    return (n, sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), repeat, covered(10), max(longest, default=0), failed, not failed and covered(10) <= 0.2 * n and max(longest) <= 200)
+    return (n, sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), repeat, covered(10), max(longest, default=0), failed, not failed and covered(10) <= 0.15 * n and max(longest) <= 200)
 
 
 def test_against_plain_count(spark):
@@ -43,5 +43,13 @@ def test_against_plain_count(spark):
         assert got[i] == plain(text), text
 
 
+def test_each_limit_of_the_method_rejects_texts_that_pass_the_base(spark):
+    # Made-up words: one string of ten words twice in 110, and one of 201 words twice in 3,000.
+    words = [f"w{k}" for k in range(3000)]
+    texts = [" ".join(words[:100] + words[20:30]), " ".join(words[:140] + words[20:30]), " ".join(words[:2799] + words[:201]), " ".join(words[:2800] + words[:200])]
+    got = [r.v for r in spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1).select(repetition_verdict(F.col("text")).alias("v")).collect()]
+    assert [v.base_failed for v in got] == [False] * 4 and [v.kept for v in got] == [False, True, False, True]
+
+
 def test_empty_table(spark):
     assert spark.createDataFrame([], "text string").select(repetition_verdict(F.col("text"))).collect() == []

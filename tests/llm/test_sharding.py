@@ -6,7 +6,27 @@ from pyspark.sql import functions as F
 
 from obslake.llm.sharding import assign_shards, write_shards
 
-SCHEMA = "doc_id long, text string, shard string"
+SCHEMA = "doc_id long, text string, _hash string"
+
+
+def plain_shards(sizes, limit):
+    """Split the one bucket of (hash bits, bytes) again and again while it is too large."""
+    out, todo = {}, [("", sizes)]
+    while todo:
+        prefix, rows = todo.pop()
+        if sum(n for _, n in rows) <= limit or len(rows) == 1:
+            out |= {bits: prefix or "all" for bits, _ in rows}
+        else:
+            todo += [(prefix + b, part) for b in "01" if (part := [r for r in rows if r[0][len(prefix)] == b])]
+    return out
+
+
+def test_against_plain_splitting(spark):
+    rows = [(i, "x" * (i * 7 % 90), "old") for i in range(2000)]
+    bits = F.lpad(F.bin(F.xxhash64(F.col("doc_id").cast("string"))), 64, "0")
+    got = assign_shards(spark.createDataFrame(rows, SCHEMA), 3000).select(bits.alias("bits"), F.length("text").alias("n"), "shard", "_hash").collect()
+    want = plain_shards([(r.bits, r.n) for r in got], 3000)
+    assert all(r.shard == want[r.bits] and r._hash == "old" for r in got)
 
 
 def test_limits(spark, tmp_path):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from obslake.llm.url_filter import judge_urls, mine_rules
+from obslake.llm.url_filter import judge_urls, mine_rules, parts
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Made-up urls with host, path, rule and verdict where nothing is mined.
@@ -31,6 +31,16 @@ def test_listed_rules(spark):
     assert judge_urls(pages, RULES, none).count() == 2 * len(CASES)
 
 
+def test_against_every_rule_and_url(spark):
+    # Made-up urls and mined rules; one rule has a part that all urls share.
+    urls = [f"http://s{i % 4}.x.com/{'ab'[i % 2]}/{i % 5}?q={i % 3}" for i in range(60)]
+    rules = [["host com", "path a"], ["path 3", "query q=1"], ["host s2.x.com", "path b", "path 4"], ["path none"]]
+    pages = spark.createDataFrame([(u, "mine") for u in urls], "url string, _blocked string")
+    got = judge_urls(pages, {}, spark.createDataFrame([(r,) for r in rules], "when array<string>")).select("*", parts(F.col("url")).alias("p")).collect()
+    assert all((r.verdict == "block") == any(set(rule) <= set(r.p) for rule in rules) and r._blocked == "mine" for r in got)
+    assert {r.verdict for r in got} == {"allow", "block"} and len(got) == 60
+
+
 def test_mined_rules(spark):
     urls = [(f"http://s{i % 9}.{'pills' if i % 3 == 0 else 'news'}.com/{'buy' if i % 2 else 'read'}/{i}", i % 6 == 3) for i in range(600)]
     labelled = spark.createDataFrame([*urls, (None, True), ("http://x.org/", None)], "url string, bad boolean")
