@@ -36,9 +36,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return keep_one_of_each(docs, least=0.8)
 
 
+#: A document goes if it has so many words of a benchmark item: a question of two or three words is in
+#: many texts that never saw the benchmark.
+LEAST_LEAKED_WORDS = 8
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of the benchmark.  Those without an id are judged together."""
-    leaks = find_leaks(docs, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("_leaked")).distinct()
+    leaks = find_leaks(docs, read_table(spark, tables_dir, "benchmark")).where(F.col("matched_words") >= LEAST_LEAKED_WORDS).select(F.col("doc_id").alias("_leaked")).distinct()
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["_leaked"]), "left_anti")
 
 
