@@ -85,7 +85,9 @@ def _near_copies(lines: DataFrame, texts: DataFrame, units: Callable[[Column], C
     found = found.withColumn("words", units(F.col("words")))
     found = found.dropDuplicates(["id", "at"]).checkpoint()  # rows equal in id and text
 
-    each = found.select("id", "at", "same", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
+    # Whole lines are shuffled, not their words one by one.
+    together = found.select("id", "at", "same", "words").repartition("id", "at")
+    each = together.select("id", "at", "same", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
     each = each.select("id", "at", "same", "n", "i", F.xxhash64("word", "i").alias("own"), F.xxhash64("word", F.col("i") - 1).alias("before"))
     line = W.partitionBy("id", "at")  # as the rows lie already
     upto = line.orderBy("i").rowsBetween(W.unboundedPreceding, 0)
