@@ -151,10 +151,10 @@ def delivery_report(topic_df: DataFrame) -> DataFrame:
 def schema_drift_keys(topic_df: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Top-level JSON keys present in records, counted per record, and how each
     relates to the table columns: exact, normalised (``-`` as ``_``) or unknown."""
-    r = topic_records(topic_df, topic)
     text = F.col("value").cast("string")
-    m = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    keys = r.where(F.is_valid_utf8(text)).select(F.explode(F.map_keys(m)).alias("json_key"))
+    r = topic_records(topic_df, topic).where(F.is_valid_utf8(text)).select(text.alias("_text")).where(_nothing_after("_text"))
+    m = F.from_json("_text", T.MapType(T.StringType(), T.StringType()))
+    keys = r.select(F.explode(F.map_keys(m)).alias("json_key"))
     counts = keys.groupBy("json_key").agg(F.count(F.lit(1)).alias("records"))
     names = F.array(*[F.lit(c) for c in TABLE_COLUMNS])
     match = (F.when(F.array_contains(names, F.col("json_key")), "exact")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from obslake.operators.topic import good_rows, parse_records, permissive_rows, quarantine_rows
+from obslake.operators.topic import good_rows, parse_records, permissive_rows, quarantine_rows, schema_drift_keys
 from obslake.schema import ENVELOPE_SCHEMA
 
 #: Made-up records: each value, whether it is good, and its reason if not.
@@ -42,3 +42,8 @@ def test_permissive_records(spark):
     assert {i for i, r in rows.items() if not r.malformed} == {1, 7}
     assert rows[0].location_name == "Oslo" and rows[2].current_last_updated_epoch == 1
     assert all(rows[i].location_name is None for i in (2, 4, 5, 6, 8, 9, 10, 11))
+
+
+def test_keys_of_whole_objects_only(spark):
+    found = {r.json_key: r.records for r in schema_drift_keys(topic(spark)).collect()}
+    assert found["location_name"] == 5 and "a" not in found and found["x"] == 1
