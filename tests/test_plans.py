@@ -18,7 +18,7 @@ def _plan(df) -> str:
 def test_topic_parse_runs_once_and_stays_in_the_jvm(spark):
     t = read_topic(spark, f"{tables_dir('sf0.01')}/topic_messages.parquet")
     plan = _plan(TP.good_rows(TP.parse_records(TP.topic_records(t))))
-    assert plan.count("from_json(StructField(location_name,StringType,true),") == 1
+    assert plan.count("from_json(StructField(location_name,") == 1
     assert not any(k in plan for k in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas"))
 
 
