@@ -327,3 +327,37 @@ SELECT partition, "offset", landing, location_name, current_last_updated_epoch,
        CASE WHEN before IS NOT NULL THEN greatest(before - current_last_updated_epoch, 0) END AS late_s
 FROM g JOIN m USING (landing)
 """
+
+CURRENT_CONDITIONS_CHANGES_SQL = f"""
+WITH g AS (SELECT *, (coalesce(current_last_updated_epoch, -1), coalesce(location_localtime_epoch, -1), partition, "offset") AS rank
+           FROM ({LANDED_RECORDS})
+           WHERE location_name IS NOT NULL AND location_region IS NOT NULL AND location_country IS NOT NULL),
+best AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY location_name, location_region, location_country, landing ORDER BY rank DESC) = 1),
+won AS (SELECT *, max(rank) OVER (PARTITION BY location_name, location_region, location_country ORDER BY landing
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM best
+        QUALIFY before IS NULL OR rank > before)
+SELECT location_name, location_region, location_country, landing, CASE WHEN before IS NULL THEN 'insert' ELSE 'update' END AS change,
+       partition, "offset", current_last_updated_epoch, current_temp_c AS temp_c,
+       lag(partition) OVER w AS old_partition, lag("offset") OVER w AS old_offset,
+       lag(current_last_updated_epoch) OVER w AS old_epoch, lag(current_temp_c) OVER w AS old_temp_c
+FROM won WINDOW w AS (PARTITION BY location_name, location_region, location_country ORDER BY landing)
+"""
+
+LIVE_EXAMPLE_ANSWERS_SQL = f"""
+WITH g AS MATERIALIZED (SELECT r.*, epoch(t.sent)::BIGINT AS sent FROM ({LANDED_RECORDS}) r
+           JOIN (SELECT partition, "offset", date_trunc('second', min(timestamp)) AS sent FROM ({_FIRST_LANDED}) GROUP BY ALL) t
+           ON t.partition = r.partition AND t."offset" = r."offset"),
+n AS (SELECT landing, max(max(sent)) OVER (ORDER BY landing) AS now FROM g GROUP BY landing),
+r AS (SELECT n.landing, n.now, g.* EXCLUDE (landing, sent), current_last_updated_epoch AS e FROM n JOIN g ON g.landing <= n.landing),
+a AS (SELECT landing, now, 'avg_temp_by_country' AS question, location_country AS subject, avg(current_temp_c) AS value
+      FROM r WHERE e > now - 86400 AND e <= now AND location_country IS NOT NULL GROUP BY ALL
+      UNION ALL
+      SELECT landing, now, 'heavy_rain_locations', location_name, max(current_precip_mm)
+      FROM r WHERE e > now - 3600 AND e <= now AND current_precip_mm > 10 AND location_name IS NOT NULL GROUP BY ALL
+      UNION ALL
+      SELECT landing, now, 'max_gust_yesterday', 'California', max(current_gust_kph) FILTER (
+          location_region = 'California' AND CAST(timezone(location_tz_id, to_timestamp(e)) AS DATE)
+          = CAST(timezone(location_tz_id, to_timestamp(now)) AS DATE) - 1)
+      FROM r GROUP BY landing, now)
+SELECT landing, question, subject, timezone('UTC', to_timestamp(now)) AS as_of, value FROM a
+"""

@@ -152,8 +152,9 @@ def _write_keys(parsed: DataFrame, paths: IngestPaths, batch_id: int) -> None:
 
 
 def make_batch_writer(spark: SparkSession, paths: IngestPaths, topic: str, start: DataFrame | None,
-                      table_name: str | None = None):
-    """The ``foreachBatch`` function of the ingest; ``table_name`` gets each batch as a partition."""
+                      table_name: str | None = None, broker_time: bool = False):
+    """The ``foreachBatch`` function of the ingest; ``table_name`` gets each batch as a partition,
+    and ``broker_time`` keeps the time at which each record was sent, as ``event_time``."""
 
     def write_batch(batch_df: DataFrame, batch_id: int) -> None:
         records = topic_records(batch_df, topic)
@@ -167,7 +168,7 @@ def make_batch_writer(spark: SparkSession, paths: IngestPaths, topic: str, start
                 records = records.join(seen, on=["partition", "offset"], how="left_anti")
         parsed = parse_records(records).persist()
         try:
-            good_rows(parsed).write.mode("overwrite").parquet(batch_folder(paths.table, batch_id))
+            good_rows(parsed, broker_time=broker_time).write.mode("overwrite").parquet(batch_folder(paths.table, batch_id))
             quarantine_rows(parsed).write.mode("overwrite").parquet(batch_folder(paths.quarantine, batch_id))
             _write_keys(parsed, paths, batch_id)
         finally:
