@@ -33,3 +33,13 @@ SELECT question_id,
 FROM questions
 WHERE question IS NOT NULL AND NOT regexp_matches(question, '^\\s*$')
 """
+
+_VALUES = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS s FROM observations" for c in ("location_name", "location_region", "location_country"))
+
+LINK_QUESTION_VALUES_SQL = rf"""
+WITH v AS (SELECT column_name, {_fold("s")} AS value, list_sort(list(DISTINCT s)) AS spellings FROM ({_VALUES})
+           WHERE {_fold("s")} IS NOT NULL GROUP BY ALL),
+q AS (SELECT question_id, {_fold("question")} AS folded FROM questions)
+SELECT question_id, column_name, value, spellings FROM q JOIN v
+ON regexp_matches(folded, '(^|[^\p{{Latin}}0-9])' || regexp_escape(value) || '($|[^\p{{Latin}}0-9])')
+"""

@@ -167,12 +167,12 @@ def temp_humidity_correlation(obs: DataFrame) -> DataFrame:
 def hottest_place_per_country(obs: DataFrame) -> DataFrame:
     """Each country's single hottest row: place and reading time.
 
-    Ties go to the earliest reading, then name and region in binary order;
+    NaN counts as the highest value, as in every other maximum.  Ties go to the earliest reading, then name and region in binary order;
     the minimum of a struct keeps this a plain partial aggregation.
     """
     rows = complete_places(obs).where(F.col("current_temp_c").isNotNull())
     best = rows.groupBy("location_country").agg(F.min(F.struct(
-        (-F.col("current_temp_c")).alias("neg"), F.col(EPOCH).alias("e"),
+        (~F.isnan("current_temp_c")).alias("number"), (-F.col("current_temp_c")).alias("neg"), F.col(EPOCH).alias("e"),
         F.col("location_name").alias("n"), F.col("location_region").alias("r"))).alias("b"))
     return best.select(
         "location_country", F.col("b.n").alias("location_name"),
