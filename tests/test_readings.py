@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from obslake.operators import readings_sql as Q
+from obslake.operators.readings import hottest_place_per_country
 from obslake.plans import observations as J
 
 from table_compare import assert_same_rows, duck, tables_dir
@@ -121,3 +122,11 @@ def test_distinct_places_sketch_accuracy(spark):
     for day, n in enumerate(sizes):
         est = got[base + day]
         assert est == n if n < 100 else abs(est - n) <= 0.05 * n, (n, est)
+
+
+def test_nan_is_the_hottest(spark):
+    # Made-up readings.
+    rows = [("a", "", "x", 900, 30.0), ("b", "", "x", 1800, float("nan")), ("a", "", "y", 900, -5.0), ("b", "", "y", 900, None), ("c", "", "y", 0, -5.0)]
+    obs = spark.createDataFrame(rows, "location_name string, location_region string, location_country string, current_last_updated_epoch long, current_temp_c double")
+    got = {r.location_country: (r.location_name, str(r.max_temp_c)) for r in hottest_place_per_country(obs).collect()}
+    assert got == {"x": ("b", "nan"), "y": ("c", "-5.0")}
