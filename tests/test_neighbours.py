@@ -8,7 +8,7 @@ import random
 import pytest
 
 from obslake.operators import readings_sql as Q
-from obslake.operators.neighbours import station_pairs
+from obslake.operators.neighbours import neighbour_temperature_check, station_pairs
 from obslake.plans import observations as J
 
 from table_compare import assert_same_rows, duck, tables_dir
@@ -38,3 +38,15 @@ def test_pairs_at_the_date_line_and_the_poles(spark, within_km):
     assert len(pairs) == len(set(pairs)) and set(pairs) == want
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_neighbours_are_summed_up_where_they_meet(spark):
+    """Pairs of dense stations are many times the readings, so they must not be shuffled."""
+    # Made-up readings of 40 stations close together, in three hours.
+    rows = [(f"s{i}", "", "x", 45 + i / 1000, 7.0, 3600 * h, float(i)) for i in range(40) for h in range(3)]
+    found = neighbour_temperature_check(spark.createDataFrame(rows, "location_name string, location_region string, location_country string, location_lat double, location_lon double, current_last_updated_epoch bigint, current_temp_c double"))
+    got = {(r.location_name, r.hour.timestamp()): (r.neighbours, r.neighbour_mean_c) for r in found.collect()}
+    assert len(got) == 120 and {n for n, _ in got.values()} == {39}
+    assert all(math.isclose(mean, (780 - int(name[1:])) / 39) for (name, _), (_, mean) in got.items())
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert "Exchange" not in plan.split("Join")[0]
