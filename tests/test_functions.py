@@ -100,3 +100,14 @@ def test_package_is_shipped_once_and_imports_in_workers(spark, tmp_path):
     assert len(set(session._SHIPPED) - before) == 1
     rdd = spark.sparkContext.parallelize([0], 1)
     assert rdd.map(lambda _: __import__("shipme.sub.mod", fromlist=["VALUE"]).VALUE).collect() == [7]
+
+
+def test_counting_distinct_rows_shuffles_no_wide_rows(spark):
+    from obslake.functions.columns import count_distinct_rows
+
+    df = spark.createDataFrame([(0.0, "a", None), (-0.0, "a", None), (float("nan"), None, "a"), (float("nan"), "a", None), (float("nan"), "a", None)],
+                               "x double, y string, z string")
+    counted = count_distinct_rows(df, ["x", "y", "z"])
+    assert counted.collect()[0]["distinct_rows"] == 3
+    shuffled = [n for n in counted._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in n]
+    assert not shuffled
