@@ -154,21 +154,26 @@ def poll_source_class():
             return [RoundSlice(r, s, share) for r, s in slices]
 
         def read(self, partition: RoundSlice):
-            import pyarrow.parquet as pq
+            import pyarrow.dataset as ds
 
-            table = pq.read_table(self.places, columns=["place_id", "query", "enabled"]).to_pandas()
-            enabled = table["enabled"].fillna(False).astype(bool)
-            mine = table[enabled & table["query"].fillna("").str.strip().ne("")]
-            mine = mine[mine["place_id"] % self.slices == partition.slice_no]
-            if mine.empty:
-                return
-            reqs = mine.assign(url=[f"{self.base}/v1/current.json?q={quote_plus(q.strip(), safe='-_.~')}"
-                                    "&aqi=yes" for q in mine["query"]], round=partition.round_no)
             transport = resolve(self.transport)
             if self.transport_arg is not None:
                 transport = transport(self.transport_arg)
-            for replies in _fetch_batches(transport, partition.rate, 32)(iter([reqs])):
-                yield from map(_plain_row, replies.itertuples(index=False, name=None))
+            fetch = _fetch_batches(transport, partition.rate, 32)
+            # The poll list is read bit by bit, so that a slice holds few places however long the list is.
+            for some in ds.dataset(self.places, format="parquet").to_batches(
+                    columns=["place_id", "query", "enabled"], batch_size=4096, batch_readahead=1, fragment_readahead=1):
+                reqs = self.requests(some.to_pandas(), partition)
+                for replies in fetch(iter([reqs])):
+                    yield from map(_plain_row, replies.itertuples(index=False, name=None))
+
+        def requests(self, places: pd.DataFrame, partition: RoundSlice) -> pd.DataFrame:
+            """The requests of one slice for those of its places that are enabled and have a query."""
+            enabled = places["enabled"].fillna(False).astype(bool)
+            mine = places[enabled & places["query"].fillna("").str.strip().ne("")]
+            mine = mine[mine["place_id"] % self.slices == partition.slice_no]
+            return mine.assign(url=[f"{self.base}/v1/current.json?q={quote_plus(q.strip(), safe='-_.~')}"
+                                    "&aqi=yes" for q in mine["query"]], round=partition.round_no)
 
     class PollSource(DataSource):
         @classmethod

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import tracemalloc
 
 import pandas as pd
 import pytest
@@ -68,6 +69,22 @@ def test_polling_shares_one_rate_and_skips_blank_queries():
     assert [(r[0], r[4]) for r in replies] == [(1, "https://weather.example/v1/current.json?q=Oslo&aqi=yes")]
 
 
+def test_polling_holds_few_places_at_a_time():
+    places = os.path.join(tempfile.mkdtemp(prefix="poll-test-"), "places.parquet")
+    pd.DataFrame({"place_id": range(100_000), "query": [f"made-up place {n} {'x' * 200}" for n in range(100_000)],
+                  "enabled": True}).to_parquet(places)
+    options = {"places": places, "transport": f"{__name__}:echo_transport", "slices": "4"}
+    reader = poll_source_class()(options).streamReader(None)
+    part = reader.partitions({"round": 0}, {"round": 1})[1]
+    assert next(reader.read(part))[0] == 1
+    tracemalloc.start()
+    replies = reader.read(part)
+    next(replies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10e6 and sum(1 for _ in replies) == 24_999
+
+
 def test_first_start_is_kept(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="poll-test-"), "first_start")
     assert first_start(spark, folder) == first_start(spark, folder)
