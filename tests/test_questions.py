@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from obslake.operators import questions as QN
 from obslake.operators import questions_sql as Q
@@ -127,6 +128,19 @@ def test_empty_result_is_reported(spark):
     assert [(r["request_id"], r["row"], r["error"]) for r in QJ.run_sql_texts(spark, keyed, spark.range(1)).collect()] == [(1, None, None)]
 
 
+def test_results_of_a_text_are_dealt_out_to_all_who_asked(spark):
+    texts = ["SELECT id FROM weather", "SELECT id FROM weather WHERE id < 2", "SELECT nothing FROM weather", "SELECT id / 0 FROM weather", None]
+    keyed = spark.createDataFrame([(k, texts[k % 5]) for k in range(50)], "request_id bigint, sql string")
+    results = QJ.text_results(spark, keyed, spark.range(2500)).persist()
+    assert results.count() == 2504
+    answers = QJ.with_results(keyed, results)
+    got = {(r["request_id"], r["row"], (r["error"] or "")[:4]) for r in answers.collect()}
+    want = {(k, f'{{"id":{n}}}', "") for k in range(50) if k % 5 < 2 for n in range(2 if k % 5 else 2500)}
+    assert {x for x in got if x[1]} == want and answers.count() == len(got) == len(want) + 30
+    assert {k % 5 for k, row, error in got if error} == {2, 3}
+    assert max(r["count"] for r in answers.groupBy(F.spark_partition_id()).count().collect()) < len(got)
+
+
 def test_check_never_runs_the_text(spark):
     spark.range(3).createOrReplaceTempView("keep_me")
     req = spark.createDataFrame([(1, "DROP VIEW keep_me")], "request_id bigint, sql_text string")
