@@ -5,9 +5,10 @@ where an empty parent adds no separator; lists (even of objects) and nulls
 are leaves; empty objects produce nothing; when two paths give one name the
 later one in the document wins; names keep their case and punctuation.
 
-The walk is a small per-row helper run inside Arrow-batched pandas UDFs, so
-Spark still partitions the work; typing the flat record is left to the JVM
-(``from_json``).
+The walk is a small per-row helper in plain Python UDFs, so Spark still
+partitions the work; typing the flat record is left to the JVM (``from_json``).
+Spark sends such UDFs a hundred rows at a time, where a pandas UDF gets ten
+thousand: a worker's memory follows the size of a few bodies, not of the table.
 """
 
 from __future__ import annotations
@@ -99,37 +100,29 @@ def flat_json(body: pd.Series, stamp: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-@F.pandas_udf(T.StringType())
-def normalised_flat_json(body: pd.Series) -> pd.Series:
-    """Flat record of each body as JSON text with ``-`` in names read as ``_``,
+@F.udf(T.StringType(), useArrow=False)
+def normalised_flat_json(body: str | None) -> str | None:
+    """Flat record of a body as JSON text with ``-`` in names read as ``_``,
     without the known fields whose value has the wrong JSON type."""
-    out = []
-    for text in body:
-        doc = load_object(text)
-        flat = {} if doc is None else flatten_object(doc, dash_to="_")
-        out.append(None if doc is None else _dumps({k: v for k, v in flat.items() if _right_type(k, v)}))
-    return pd.Series(out, dtype=object)
+    doc = load_object(body)
+    if doc is None:
+        return None
+    return _dumps({k: v for k, v in flatten_object(doc, dash_to="_").items() if _right_type(k, v)})
 
 
 LEAVES = T.StructType([T.StructField("names", T.ArrayType(T.StringType())),
                        T.StructField("values", T.ArrayType(T.StringType()))])
 
 
-@F.pandas_udf(LEAVES)
-def json_leaves(body: pd.Series) -> pd.DataFrame:
-    """Leaf names and JSON-text values of each body (later duplicates win);
+@F.udf(LEAVES, useArrow=False)
+def json_leaves(body: str | None) -> tuple[list[str] | None, list[str] | None]:
+    """Leaf names and JSON-text values of a body (later duplicates win);
     NULL lists where the body is not a JSON object."""
-    names, values = [], []
-    for text in body:
-        doc = load_object(text)
-        if doc is None:
-            names.append(None)
-            values.append(None)
-            continue
-        flat = flatten_object(doc)
-        names.append([_plain(name) for name in flat])
-        values.append([_dumps(v) for v in flat.values()])
-    return pd.DataFrame({"names": names, "values": values})
+    doc = load_object(body)
+    if doc is None:
+        return None, None
+    flat = flatten_object(doc)
+    return [_plain(name) for name in flat], [_dumps(v) for v in flat.values()]
 
 
 def explode_leaves(body: Column) -> Column:
