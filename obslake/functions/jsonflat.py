@@ -17,7 +17,6 @@ import json
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,21 +82,17 @@ def _right_type(name: str, value) -> bool:
     return name not in _IS_TEXT or isinstance(value, str) == _IS_TEXT[name]
 
 
-@F.pandas_udf(T.StringType())
-def flat_json(body: pd.Series, stamp: pd.Series) -> pd.Series:
-    """Flat record of each body as JSON text, with ``timestamp`` set to ``stamp``
+@F.udf(T.StringType(), useArrow=False)
+def flat_json(body: str | None, stamp: str | None) -> str | None:
+    """Flat record of a body as JSON text, with ``timestamp`` set to ``stamp``
     (replacing any such key); None where the body is not a JSON object."""
-    out = []
-    for text, ts in zip(body, stamp):
-        doc = load_object(text)
-        if doc is None:
-            out.append(None)
-            continue
-        flat = flatten_object(doc)
-        flat.pop("timestamp", None)
-        flat["timestamp"] = ts
-        out.append(_dumps(flat))
-    return pd.Series(out, dtype=object)
+    doc = load_object(body)
+    if doc is None:
+        return None
+    flat = flatten_object(doc)
+    flat.pop("timestamp", None)
+    flat["timestamp"] = stamp
+    return _dumps(flat)
 
 
 @F.udf(T.StringType(), useArrow=False)

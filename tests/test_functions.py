@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.util import PythonEvalType
 
-from obslake.functions.jsonflat import flatten_object, json_leaves, leaf_items, normalised_flat_json
+from obslake.functions.jsonflat import flat_json, flatten_object, json_leaves, leaf_items, normalised_flat_json
 from obslake.functions.structs import encode_record, flatten_struct
 from obslake.functions.text import fold_text, form_encode, redact_keys
 from obslake.operators.topic import parse_records
@@ -38,7 +38,7 @@ def test_deep_documents_do_not_recurse():
     assert list(leaf_items(doc)) == [("_".join(["k"] * 5000) + "_v", 1)]
 
 
-@pytest.mark.parametrize("flatten", [normalised_flat_json, json_leaves], ids=["normalised", "leaves"])
+@pytest.mark.parametrize("flatten", [flat_json, normalised_flat_json, json_leaves], ids=["flat", "normalised", "leaves"])
 def test_workers_hold_a_few_bodies_at_a_time(flatten):
     # Spark sends a hundred rows at a time to such a UDF, and ten thousand to one on pandas.
     assert flatten.evalType == PythonEvalType.SQL_BATCHED_UDF
