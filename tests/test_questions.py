@@ -141,6 +141,14 @@ def test_results_of_a_text_are_dealt_out_to_all_who_asked(spark):
     assert max(r["count"] for r in answers.groupBy(F.spark_partition_id()).count().collect()) < len(got)
 
 
+def test_texts_run_together_beside_one_that_names_no_column(spark, tmp_path):
+    texts = ["SELECT 1 AS a", "SELECT 2 AS a", "SELECT nothing FROM weather"]
+    keyed = spark.createDataFrame([(text,) for text in texts], "sql string")
+    results = QJ.text_results(spark, keyed, spark.range(1), out_dir=str(tmp_path)).collect()
+    assert {r["row"] for r in results} == {'{"a":1}', '{"a":2}', None} and len(results) == 3
+    assert len(list(tmp_path.glob("job=*"))) == 2  # of the two results, and of the error
+
+
 def test_check_never_runs_the_text(spark):
     spark.range(3).createOrReplaceTempView("keep_me")
     req = spark.createDataFrame([(1, "DROP VIEW keep_me")], "request_id bigint, sql_text string")
